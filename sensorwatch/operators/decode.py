@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from sensorwatch.functions.codec import decode_payload, encode_payload
 from sensorwatch.specs import HUMIDITY, SENSORS, TEMPERATURE, WAREHOUSE_WIRE_FIELD, SensorSpec
 
-_PAYLOAD = "_payload"
-
-
 def decode_readings(
     envelopes: DataFrame,
     spec: SensorSpec,
@@ -23,23 +20,33 @@ def decode_readings(
 ) -> DataFrame:
     """One row per envelope: ``warehouse_id`` and the spec's measurement.
 
-    The payload is parsed once into a struct and its two fields are read from
-    that struct, so each message is tokenised a single time.  ``carry`` keeps
-    envelope columns (such as ``topic`` or ``offset``) next to the reading,
-    and ``event_time`` adds the record timestamp as ``event_time``.
+    ``carry`` keeps envelope columns (such as ``topic`` or ``offset``) next
+    to the reading, and ``event_time`` adds the record timestamp.
     """
     carry = list(carry)
     extra = [F.col("timestamp").alias("event_time")] if event_time else []
-    parsed = envelopes.select(*carry, *extra, decode_payload(spec).alias(_PAYLOAD))
+    parsed = envelopes.select(*carry, *extra, parsed_fields(spec))
     reading = reading_column or spec.column
     return parsed.select(
         *carry,
-        F.col(_PAYLOAD)[WAREHOUSE_WIRE_FIELD].alias("warehouse_id"),
-        F.col(_PAYLOAD)[spec.wire_field].alias(reading),
+        F.col(WAREHOUSE_WIRE_FIELD).alias("warehouse_id"),
+        F.col(spec.wire_field).alias(reading),
         *(["event_time"] if event_time else []),
     )
 
 
+def parsed_fields(spec: SensorSpec, value: str = "value"):
+    """Generator giving the payload's id and reading as two columns.
+
+    The parse runs inside a generator (``inline`` over a one-element array),
+    which filters cannot be pushed beneath.  Written as a plain projection,
+    Spark would copy the parse into every filter it pushes down (including
+    the inferred ``warehouse_id IS NOT NULL`` of a join), tokenising each
+    message twice.  A null parse still yields one row of nulls.
+    """
+    return F.inline(F.array(decode_payload(spec, value)))
+
+
 def decode_temperature(envelopes: DataFrame) -> DataFrame:
     """``(warehouse_id, temperature)`` for every temperature record."""
     return decode_readings(envelopes, TEMPERATURE)

@@ -99,7 +99,10 @@ def interval_join(
         & (one[_BUCKET] == many[_BUCKET])
         & _band(left_time, right_time, tolerance_us)
     )
-    joined = one.join(many, cond, how)
+    # Both sides derive from the largest tables, so the join always shuffles
+    # on (key, bucket); a sort-merge join spills instead of failing when a
+    # busy bucket is large, and AQE still splits skewed partitions.
+    joined = one.join(many.hint("merge"), cond, how)
     if how == "left_anti":
         return joined.drop(_BUCKET)
     return joined.drop(_BUCKET, _RIGHT_KEY)

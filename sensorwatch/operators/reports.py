@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.codec import decode_payload, is_unparseable
+from sensorwatch.functions.codec import is_unparseable
+from sensorwatch.operators.decode import parsed_fields
 from sensorwatch.specs import SENSORS, STATUSES, WAREHOUSE_WIRE_FIELD, SensorSpec
 
 
@@ -90,10 +91,9 @@ def validate_payloads(envelopes: dict[SensorSpec, DataFrame]) -> DataFrame:
     """
     parts = []
     for spec, env in envelopes.items():
-        p = decode_payload(spec)
-        parsed = env.select("topic", "partition", "offset", "timestamp", "value", p.alias("_p"))
-        wh = F.col("_p")[WAREHOUSE_WIRE_FIELD]
-        reading = F.col("_p")[spec.wire_field]
+        parsed = env.select("topic", "partition", "offset", "timestamp", "value", parsed_fields(spec))
+        wh = F.col(WAREHOUSE_WIRE_FIELD)
+        reading = F.col(spec.wire_field)
         reason = F.when(
             wh.isNull() | reading.isNull(),
             F.when(is_unparseable("value"), F.lit("unparseable"))
