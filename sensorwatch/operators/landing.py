@@ -75,17 +75,20 @@ def arrival_lateness(envelopes: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OF
     The running maximum is computed per chunk, and the maximum of all earlier
     chunks is carried in from a prefix maximum over the per-chunk summary.
     """
-    recs = (
-        _chunked(envelopes, [*RECORD_KEY, "timestamp"], chunk_offsets)
-        .repartition(*_PART, _CHUNK)
-        .dropDuplicates([*_PART, _CHUNK, "offset"])
-    )
+    chunked = _chunked(envelopes, [*RECORD_KEY, "timestamp"], chunk_offsets)
+    # One shuffle of the records: deduplication and the in-chunk scan both
+    # run on the (topic, partition, chunk) partitioning.
+    recs = chunked.repartition(*_PART, _CHUNK).dropDuplicates([*_PART, _CHUNK, "offset"])
     before = Window.partitionBy(*_PART, _CHUNK).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     running = recs.withColumn("_in_chunk", F.max("timestamp").over(before))
-    chunk_max = recs.groupBy(*_PART, _CHUNK).agg(F.max("timestamp").alias("_chunk_max"))
+    # A maximum ignores landing copies, so the per-chunk summary aggregates
+    # the scan directly, combining map-side before its (tiny) shuffle.
+    chunk_max = chunked.groupBy(*_PART, _CHUNK).agg(F.max("timestamp").alias("_chunk_max"))
     earlier = Window.partitionBy(*_PART).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_max.withColumn("_carry", F.max("_chunk_max").over(earlier)).select(*_PART, _CHUNK, "_carry")
-    return running.join(carry, [*_PART, _CHUNK], "left").select(
+    # Every chunk has a summary row, so an inner join keeps every record; it
+    # also lets both branches share the one shuffle of the records.
+    return running.join(carry, [*_PART, _CHUNK], "inner").select(
         *RECORD_KEY, "timestamp", F.greatest("_carry", "_in_chunk").alias("prior_max")
     )
 
