@@ -57,7 +57,7 @@ TRACE_PAIRS = {
 }
 
 
-def test_late_data_trace(spark, scratch_dir):
+def test_late_data_trace(spark, scratch_dir, capsys):
     land_batches(spark, scratch_dir, TRACE)
     topics = FileTopics(scratch_dir)
     t = timed_readings(topics.read_stream(spark, TEMPERATURE.topic, maxFilesPerTrigger="1"), TEMPERATURE)
@@ -77,6 +77,9 @@ def test_late_data_trace(spark, scratch_dir):
     assert dropped >= 3
     batches = sorted(int(d.split("=")[1]) for d in os.listdir(f"{scratch_dir}/out") if d.startswith("batch_id="))
     assert 5 not in batches  # the batch with no pairs wrote nothing
+    q.explain()
+    plan = capsys.readouterr().out
+    assert "left value predicate" in plan and "right value predicate" in plan  # both sides evict
 
 
 def test_combined_monitor_restart_loses_and_repeats_nothing(spark, scratch_dir):
