@@ -47,7 +47,9 @@ def offset_gaps(envelopes: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS
     chunk; the pair that spans two chunks comes from the chunks' first and
     last offsets.  Repeated rows give a difference of 0 and never a gap.
     """
-    recs = _chunked(envelopes, RECORD_KEY, chunk_offsets)
+    # Copies collapse map-side before the shuffle, so no task receives a
+    # pile of copies of one record.
+    recs = _chunked(envelopes, RECORD_KEY, chunk_offsets).distinct()
     in_chunk = Window.partitionBy(*_PART, _CHUNK).orderBy("offset")
     inner = (
         recs.withColumn("_next", F.lead("offset").over(in_chunk))
@@ -76,9 +78,9 @@ def arrival_lateness(envelopes: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OF
     chunks is carried in from a prefix maximum over the per-chunk summary.
     """
     chunked = _chunked(envelopes, [*RECORD_KEY, "timestamp"], chunk_offsets)
-    # One shuffle of the records: deduplication and the in-chunk scan both
-    # run on the (topic, partition, chunk) partitioning.
-    recs = chunked.repartition(*_PART, _CHUNK).dropDuplicates([*_PART, _CHUNK, "offset"])
+    # Copies are identical, so a distinct over these columns keeps each
+    # record once; it combines copies map-side before any shuffle.
+    recs = chunked.distinct()
     before = Window.partitionBy(*_PART, _CHUNK).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     running = recs.withColumn("_in_chunk", F.max("timestamp").over(before))
     # A maximum ignores landing copies, so the per-chunk summary aggregates

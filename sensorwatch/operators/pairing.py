@@ -18,7 +18,9 @@ both sides from the watermarks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.specs import HUMIDITY, PAIR_TOLERANCE_S, TEMPERATURE
@@ -160,3 +162,51 @@ def unpaired_rows(
         tolerance_s=tolerance_s,
         how="left_anti",
     )
+
+
+_SIDE = "_side"
+_T_US = "_t_us"
+
+
+def band_partner_counts(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    key: str,
+    left_time: str,
+    right_time: str,
+    counts: Mapping[str, Column],
+    tolerance_s: float = PAIR_TOLERANCE_S,
+) -> DataFrame:
+    """Each left row with the number of right rows it would pair with.
+
+    ``counts`` maps an output column name to a condition on right-row
+    columns; each output counts the right rows within the band (same
+    non-null key, times within ``tolerance_s``) that meet the condition.
+
+    No pair is built: left rows and the bucket copies of right rows are
+    placed in one partition per (key, bucket), ordered by time, and a range
+    window over ``[t - tolerance, t + tolerance]`` counts the partners.  The
+    cost is a sort, not the number of pairs, so a bucket crowded with
+    readings (or with copies of one reading) stays linear.
+    """
+    tolerance_us = _micros(tolerance_s)
+    width = band_bucket_width(tolerance_s)
+    one, many = _bucketed_sides(left, left_time, right.where(F.col(key).isNotNull()), right_time, tolerance_us, width)
+    one = one.withColumn(_SIDE, F.lit(0)).withColumn(_T_US, F.unix_micros(F.col(left_time)))
+    flags = {name: F.when(cond, F.lit(1)).otherwise(F.lit(0)) for name, cond in counts.items()}
+    many = many.select(
+        F.col(key),
+        _BUCKET,
+        F.lit(1).alias(_SIDE),
+        F.unix_micros(F.col(right_time)).alias(_T_US),
+        *(flag.alias(name) for name, flag in flags.items()),
+    )
+    both = one.unionByName(many, allowMissingColumns=True)
+    band = Window.partitionBy(key, _BUCKET).orderBy(_T_US).rangeBetween(-tolerance_us, tolerance_us)
+    for name in counts:
+        both = both.withColumn(name, F.sum(F.when(F.col(_SIDE) == 1, F.col(name))).over(band))
+    out = both.where(F.col(_SIDE) == 0)
+    return out.select(
+        *left.columns, *(F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in counts)
+    )

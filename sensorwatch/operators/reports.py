@@ -44,8 +44,18 @@ def alert_share(readings: DataFrame, specs: Sequence[SensorSpec] = SENSORS) -> D
 
 
 def status_mix(statuses: DataFrame) -> DataFrame:
-    """Pairs per status and their share of all pairs; always four rows."""
-    aggs = [F.count_if(F.col("status") == s).alias(f"s{i}") for i, s in enumerate(STATUSES)]
+    """Pairs per status and their share of all pairs; always four rows.
+
+    ``statuses`` has a ``status`` column and optionally a ``pairs`` weight
+    (how many pairs the row stands for); without it each row is one pair.
+    """
+    weight = F.col("pairs") if "pairs" in statuses.columns else F.lit(1)
+    aggs = [
+        F.coalesce(F.sum(F.when(F.col("status") == s, weight).otherwise(F.lit(0))), F.lit(0))
+        .cast("long")
+        .alias(f"s{i}")
+        for i, s in enumerate(STATUSES)
+    ]
     wide = statuses.agg(*aggs).withColumn("_total", sum((F.col(f"s{i}") for i in range(len(STATUSES))), F.lit(0)))
     rows = [(s, [F.col(f"s{i}"), F.col("_total")]) for i, s in enumerate(STATUSES)]
     long = wide.select(_stack(rows, ["status", "pairs", "_total"]))
@@ -56,6 +66,7 @@ def status_mix(statuses: DataFrame) -> DataFrame:
 def join_fanout(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per warehouse: readings on each topic and the pairs they produce.
 
+    ``pairs`` has ``warehouse_id`` and optionally a ``pairs`` weight per row.
     Both inputs are reduced to one row per warehouse before they meet, so the
     final join is between two small aggregates.
     """
@@ -67,7 +78,8 @@ def join_fanout(readings: DataFrame, pairs: DataFrame) -> DataFrame:
             F.count_if(F.col("sensor") == "humidity").alias("humidity_readings"),
         )
     )
-    per_wh = pairs.groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("pairs"))
+    weight = F.col("pairs") if "pairs" in pairs.columns else F.lit(1)
+    per_wh = pairs.groupBy("warehouse_id").agg(F.sum(weight).alias("pairs"))
     return counts.join(per_wh, "warehouse_id", "left").select(
         "warehouse_id",
         "temperature_readings",

@@ -78,3 +78,23 @@ def test_plan_has_no_cartesian_product_or_python(spark, capsys):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
     assert "_band_bucket" in text and "SortMergeJoin" in text
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ts=st.lists(rows, max_size=12), hs=st.lists(rows, max_size=12), tol=st.sampled_from([0.0, 1.5, 10.0]))
+def test_partner_counts_equal_brute_force(spark, ts, hs, tol):
+    from pyspark.sql import functions as F
+
+    from sensorwatch.operators.pairing import band_partner_counts
+
+    left = timed(spark, "temperature", ts)
+    right = timed(spark, "humidity", hs)
+    got = band_partner_counts(
+        left, right, key="warehouse_id", left_time="event_time", right_time="event_time",
+        tolerance_s=tol, counts={"n": F.lit(True), "humid": F.col("humidity") > 70},
+    ).collect()
+    want = Counter()
+    for w1, t, s1 in ts:
+        near = [h for w2, h, s2 in hs if w1 is not None and w1 == w2 and abs(at(s1) - at(s2)).total_seconds() <= tol]
+        want[(w1, t, at(s1), len(near), sum(1 for h in near if h > 70))] += 1
+    assert Counter((r.warehouse_id, r.temperature, r.event_time, r.n, r.humid) for r in got) == want
