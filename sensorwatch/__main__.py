@@ -73,10 +73,12 @@ def session(app: str) -> SparkSession:
 
 def _topics(args):
     if args.kafka:
-        return KafkaTopics(args.kafka)
+        limit = {"maxOffsetsPerTrigger": str(args.max_per_trigger)} if args.max_per_trigger else None
+        return KafkaTopics(args.kafka, stream_options=limit)
+    limit = {"maxFilesPerTrigger": str(args.max_per_trigger)} if args.max_per_trigger else None
     if args.file_topics:
-        return FileTopics(args.file_topics)
-    return FileTopics.landing_folder(args.landing)
+        return FileTopics(args.file_topics, stream_options=limit)
+    return FileTopics.landing_folder(args.landing, stream_options=limit)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -93,6 +95,12 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--starting", default="latest", choices=["earliest", "latest"])
         p.add_argument("--trigger-seconds", type=float, default=None)
         p.add_argument("--once", action="store_true", help="process what is available, then stop")
+        p.add_argument(
+            "--max-per-trigger",
+            type=int,
+            default=None,
+            help="bound each micro-batch: records per trigger for Kafka, files for file topics",
+        )
     run = sub.add_parser("run")
     run.add_argument("job", choices=sorted(BATCH_JOBS))
     run.add_argument("--landing", required=True)
@@ -100,11 +108,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "run":
+        if args.job not in WRITES_ITS_OWN_TABLE and not args.output:
+            parser.error("--output is required for this job")
         spark = session(f"sensorwatch-{args.job}")
         result = BATCH_JOBS[args.job](spark, args.landing)
         if args.job not in WRITES_ITS_OWN_TABLE:
-            if not args.output:
-                parser.error("--output is required for this job")
             result.write.parquet(args.output)
         return 0
 
