@@ -46,6 +46,7 @@ BATCH_JOBS = {
     "status_mix": pairs.status_mix,
     "unpaired_readings": pairs.unpaired_readings,
     "join_fanout_by_warehouse": pairs.join_fanout_by_warehouse,
+    "windowed_status_counts": pairs.windowed_status_counts,
     "landing_dedup": landing.landing_dedup,
     "offset_gaps": landing.offset_gaps,
     "late_records": landing.late_records,
@@ -84,7 +85,7 @@ def _topics(args):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sensorwatch", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("threshold-monitor", "combined-monitor", "critical-alert-monitor"):
+    for name in ("threshold-monitor", "combined-monitor", "critical-alert-monitor", "status-counts-monitor"):
         p = sub.add_parser(name)
         src = p.add_mutually_exclusive_group(required=True)
         src.add_argument("--kafka", help="bootstrap servers of the broker")
@@ -129,10 +130,14 @@ def main(argv: list[str] | None = None) -> int:
         queries = [
             monitors.start_combined_monitor(spark, topics_, args.output, args.checkpoint, trigger, args.starting)
         ]
-    else:
+    elif args.command == "critical-alert-monitor":
         queries = [
             monitors.start_critical_alert_monitor(spark, topics_, args.output, args.checkpoint, trigger, args.starting)
         ]
+    else:
+        queries = [
+            monitors.start_status_counts_monitor(spark, topics_, args.output, args.checkpoint, trigger, args.starting)
+        ]
     try:
         monitors.run_until_stopped(spark, queries)
     except KeyboardInterrupt:

@@ -154,3 +154,17 @@ def test_latest_start_sees_only_new_records(spark, scratch_dir):
     monitors.run_until_stopped(spark, [q])
     got = spark.read.parquet(f"{scratch_dir}/out").select(F.col("offset")).collect()
     assert [r.offset for r in got] == [1]
+
+
+def test_status_counts_stream_closes_windows(spark, scratch_dir):
+    # two windows of pairs, then later readings that move the watermark past both
+    land_batches(spark, scratch_dir, [([10, 20, 70], [12, 75]), ([200], [200])])
+    q = monitors.start_status_counts_monitor(spark, FileTopics(scratch_dir), f"{scratch_dir}/out", f"{scratch_dir}/ck", ONCE)
+    monitors.run_until_stopped(spark, [q])
+    got = {
+        (r.window_start, r.critical, r.high_temperature, r.high_humidity, r.safe)
+        for r in spark.read.parquet(f"{scratch_dir}/out").collect()
+    }
+    # payload values equal the seconds: temperatures 10-70 are safe, humidity 75 is high
+    assert (at(0), 0, 0, 0, 2) in got  # (10, 12) and (20, 12)
+    assert (at(60), 0, 0, 1, 0) in got  # (70, 75)
