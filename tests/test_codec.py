@@ -94,3 +94,61 @@ def test_encoded_payload_has_both_fields_even_when_null(spark):
     long = spark.createDataFrame([("humidity", None, None)], "sensor string, warehouse_id string, reading int")
     value = bytes(encode_readings(long).first().value).decode("utf-8")
     assert value.replace(" ", "") == '{"gudang_id":null,"kelembaban":null}'
+
+
+def _rule_decode(text):
+    """The decoding rules restated with Python's json module."""
+    import json
+
+    if text is None:
+        return (None, None)
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return (None, None)
+    if not isinstance(obj, dict):
+        return (None, None)
+    raw_id = obj.get("gudang_id")
+    if raw_id is None or isinstance(raw_id, str):
+        warehouse = raw_id
+    else:
+        warehouse = json.dumps(raw_id, separators=(",", ":"), ensure_ascii=False)
+    raw = obj.get("suhu")
+    ok = type(raw) is int and -(2**31) <= raw < 2**31
+    return (warehouse, raw if ok else None)
+
+
+json_scalars = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**40), max_value=2**40),
+    st.text(alphabet=st.sampled_from(list("G1g ２Ｇ\t-x")), max_size=4),
+)
+json_values = st.recursive(json_scalars, lambda inner: st.lists(inner, max_size=2), max_leaves=3)
+field_names = st.sampled_from(["gudang_id", "suhu", "Suhu", "seq", "fw"])
+
+
+@st.composite
+def payload_texts(draw):
+    import json
+
+    kind = draw(st.sampled_from(["object", "object", "object", "scalar", "broken"]))
+    if kind == "object":
+        # Member names are unique: JSON leaves repeated names undefined.
+        fields = draw(st.lists(st.tuples(field_names, json_values), max_size=4, unique_by=lambda kv: kv[0]))
+        body = ", ".join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in fields)
+        return "{" + body + "}"
+    if kind == "scalar":
+        return json.dumps(draw(json_values))
+    text = draw(st.sampled_from(['{"gudang_id": "G1", "suhu": 8', '{"gudang_id" "G1"}', "nan", "", "{,}", "[{}"]))
+    return text
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.one_of(st.none(), payload_texts()), min_size=1, max_size=12))
+def test_decoder_agrees_with_the_rules(spark, texts):
+    rows = [(None if t is None else t.encode("utf-8"), i) for i, t in enumerate(texts)]
+    got = decode_readings(envelopes(spark, TEMPERATURE.topic, rows), TEMPERATURE, carry=["offset"]).collect()
+    got = {r.offset: (r.warehouse_id, r.temperature) for r in got}
+    for i, text in enumerate(texts):
+        assert got[i] == _rule_decode(text), text
