@@ -185,10 +185,11 @@ def band_partner_counts(
     non-null key, times within ``tolerance_s``) that meet the condition.
 
     No pair is built: left rows and the bucket copies of right rows are
-    placed in one partition per (key, bucket), ordered by time, and a range
-    window over ``[t - tolerance, t + tolerance]`` counts the partners.  The
-    cost is a sort, not the number of pairs, so a bucket crowded with
-    readings (or with copies of one reading) stays linear.
+    placed in one partition per (key, bucket), ordered by time, and running
+    counts over the right rows give each left row its partners in
+    ``[t - tolerance, t + tolerance]``.  The cost is a sort and one pass, not
+    the number of pairs, so a bucket crowded with readings (or with copies
+    of one reading) stays linear.
     """
     tolerance_us = _micros(tolerance_s)
     width = band_bucket_width(tolerance_s)
@@ -203,9 +204,18 @@ def band_partner_counts(
         *(flag.alias(name) for name, flag in flags.items()),
     )
     both = one.unionByName(many, allowMissingColumns=True)
-    band = Window.partitionBy(key, _BUCKET).orderBy(_T_US).rangeBetween(-tolerance_us, tolerance_us)
+    # Partners in [t - tol, t + tol] are the right rows up to t + tol minus
+    # those before t - tol.  Both are prefix frames, which Spark evaluates
+    # incrementally; a sliding frame would re-aggregate its whole buffer for
+    # every row and turn a crowded bucket quadratic.
+    ordered = Window.partitionBy(key, _BUCKET).orderBy(_T_US)
+    up_to_end = ordered.rangeBetween(Window.unboundedPreceding, tolerance_us)
+    before_start = ordered.rangeBetween(Window.unboundedPreceding, -tolerance_us - 1)
     for name in counts:
-        both = both.withColumn(name, F.sum(F.when(F.col(_SIDE) == 1, F.col(name))).over(band))
+        flag = F.when(F.col(_SIDE) == 1, F.col(name))
+        both = both.withColumn(
+            name, F.coalesce(F.sum(flag).over(up_to_end), F.lit(0)) - F.coalesce(F.sum(flag).over(before_start), F.lit(0))
+        )
     out = both.where(F.col(_SIDE) == 0)
     return out.select(
         *left.columns, *(F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in counts)

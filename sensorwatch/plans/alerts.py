@@ -9,7 +9,14 @@ from sensorwatch.operators.decode import decode_humidity, decode_temperature, lo
 from sensorwatch.operators.reports import alert_share as alert_share_report
 from sensorwatch.plans.decoding import DECODED_READINGS_SQL
 from sensorwatch.session import run_dir
-from sensorwatch.sources.tables import read_all_envelopes, read_envelopes, read_sensor_specs, union_envelopes, write_table
+from sensorwatch.sources.tables import (
+    read_all_envelopes,
+    read_envelopes,
+    read_sensor_specs,
+    spread_for_parsing,
+    union_envelopes,
+    write_table,
+)
 from sensorwatch.specs import HUMIDITY, TEMPERATURE
 
 TEMPERATURE_ALERTS_SQL = DECODED_READINGS_SQL + """
@@ -112,7 +119,7 @@ def spec_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     driver to build one decode per sensor; the records stay distributed.
     """
     specs = ops.specs_from_rows(read_sensor_specs(spark, folder).limit(ops.MAX_SPECS + 1).collect())
-    return ops.spec_threshold_alerts(specs, union_envelopes(spark, folder))
+    return ops.spec_threshold_alerts(specs, spread_for_parsing(union_envelopes(spark, folder)))
 
 
 def alert_share(spark: SparkSession, folder: str) -> DataFrame:

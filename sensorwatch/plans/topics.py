@@ -9,7 +9,7 @@ from sensorwatch.functions.codec import encode_payload
 from sensorwatch.operators.decode import long_readings
 from sensorwatch.plans.decoding import DECODED_READINGS_SQL
 from sensorwatch.session import run_dir
-from sensorwatch.sources.tables import read_all_envelopes, read_envelopes
+from sensorwatch.sources.tables import read_all_envelopes, read_table
 from sensorwatch.sources.transport import FileTopics
 from sensorwatch.specs import SENSORS, TEMPERATURE
 
@@ -63,6 +63,6 @@ def mirror_topic(spark: SparkSession, folder: str, target: str = DEFAULT_MIRROR_
     Output: the target topic's records read back as ``(topic, key, value)``.
     """
     topics = FileTopics(f"{run_dir(spark, 'mirror_topic')}/topics")
-    records = read_envelopes(spark, folder, TEMPERATURE).select("key", "value")
+    records = read_table(spark, folder, TEMPERATURE.landed_table).select("key", "value")
     topics.publish(records, target)
     return topics.read(spark, target).select("topic", "key", "value")

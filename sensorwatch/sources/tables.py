@@ -21,9 +21,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    JSON parsing costs far more than reading the bytes, but a table landed as
+    a few large files (or one large row group) is scanned by only as many
+    tasks as it has splits.  Such a scan is shuffled round-robin over the
+    session's default parallelism before parsing; a scan that already has
+    enough splits, as any large table has, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_envelopes(spark: SparkSession, folder: str, spec: SensorSpec) -> DataFrame:
-    """The landed records of one sensor's topic."""
-    return read_table(spark, folder, spec.landed_table)
+    """The landed records of one sensor's topic, ready for payload parsing."""
+    return spread_for_parsing(read_table(spark, folder, spec.landed_table))
 
 
 def read_all_envelopes(spark: SparkSession, folder: str) -> dict[SensorSpec, DataFrame]:
@@ -32,8 +47,8 @@ def read_all_envelopes(spark: SparkSession, folder: str) -> dict[SensorSpec, Dat
 
 
 def union_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of all landed topics in one DataFrame."""
-    tables = list(read_all_envelopes(spark, folder).values())
+    """Records of all landed topics in one DataFrame, as scanned."""
+    tables = [read_table(spark, folder, spec.landed_table) for spec in SENSORS]
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)
