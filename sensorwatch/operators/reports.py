@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.codec import is_unparseable
@@ -12,7 +12,7 @@ from sensorwatch.operators.decode import parsed_fields
 from sensorwatch.specs import SENSORS, STATUSES, WAREHOUSE_WIRE_FIELD, SensorSpec
 
 
-def _stack(rows: list[tuple[str, list]], names: list[str]) -> F.Column:
+def _stack(rows: list[tuple[str, list]], names: list[str]) -> Column:
     """``stack`` expression turning one wide row into one row per entry."""
     args = []
     for label, values in rows:
