@@ -96,6 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--starting", default="latest", choices=["earliest", "latest"])
         p.add_argument("--trigger-seconds", type=float, default=None)
         p.add_argument("--once", action="store_true", help="process what is available, then stop")
+        if name == "combined-monitor":
+            p.add_argument("--critical-output", help="also write the critical alert feed here, from the same join")
         p.add_argument(
             "--max-per-trigger",
             type=int,
@@ -128,7 +130,10 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.command == "combined-monitor":
         queries = [
-            monitors.start_combined_monitor(spark, topics_, args.output, args.checkpoint, trigger, args.starting)
+            monitors.start_combined_monitor(
+                spark, topics_, args.output, args.checkpoint, trigger, args.starting,
+                critical_output=args.critical_output,
+            )
         ]
     elif args.command == "critical-alert-monitor":
         queries = [

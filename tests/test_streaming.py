@@ -168,3 +168,18 @@ def test_status_counts_stream_closes_windows(spark, scratch_dir):
     # payload values equal the seconds: temperatures 10-70 are safe, humidity 75 is high
     assert (at(0), 0, 0, 0, 2) in got  # (10, 12) and (20, 12)
     assert (at(60), 0, 0, 1, 0) in got  # (70, 75)
+
+
+def test_combined_monitor_can_write_the_critical_feed_too(spark, scratch_dir):
+    land(spark, scratch_dir, TEMPERATURE.topic, [(payload("G1", "suhu", 85), 10), (payload("G1", "suhu", 75), 11)])
+    land(spark, scratch_dir, HUMIDITY.topic, [(payload("G1", "kelembaban", 72), 12)])
+    out, crit = f"{scratch_dir}/reports", f"{scratch_dir}/critical"
+    q = monitors.start_combined_monitor(
+        spark, FileTopics(scratch_dir), out, f"{scratch_dir}/ck", ONCE, critical_output=crit
+    )
+    monitors.run_until_stopped(spark, [q])
+    reports = read_batches(spark, out, REPORT_SCHEMA).collect()
+    critical = spark.read.parquet(crit).collect()
+    assert sorted(r.status for r in reports) == ["CRITICAL", "HIGH_HUMIDITY"]
+    assert [(r.temperature, r.humidity) for r in critical] == [(85, 72)]
+    assert critical[0].message.startswith("[PERINGATAN KRITIS]\n")
