@@ -25,6 +25,7 @@ def test_changing_one_threshold_changes_only_that_sensor(spark):
     envelopes = union_envelopes(spark, folder)
     shipped = _bag(spec_threshold_alerts(_specs(spark, folder), envelopes))
     lowered = _bag(spec_threshold_alerts(_specs(spark, folder, humidity=60), envelopes))
+
     def only(bag, sensor):
         return Counter({k: v for k, v in bag.items() if k[0] == sensor})
 
