@@ -33,7 +33,7 @@ def normalise(rows, json_columns=()):
 def assert_same_bag(spark_df, duck_con, sql, json_columns=(), min_rows=1):
     got = normalise(spark_df.collect(), json_columns)
     want = normalise(duck_con.execute(sql).fetchall(), json_columns)
-    assert sum(want.values()) >= min_rows, "reference result is unexpectedly empty"
+    assert sum(want.values()) >= min_rows, "SQL result is unexpectedly empty"
     missing = want - got
     extra = got - want
     assert not missing and not extra, (

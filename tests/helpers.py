@@ -1,4 +1,4 @@
-"""Small builders for hand-written test inputs."""
+"""Small builders for hand-written test inputs; every reading they build is made up for the tests."""
 
 from __future__ import annotations
 
