@@ -183,3 +183,22 @@ def test_combined_monitor_can_write_the_critical_feed_too(spark, scratch_dir):
     assert sorted(r.status for r in reports) == ["CRITICAL", "HIGH_HUMIDITY"]
     assert [(r.temperature, r.humidity) for r in critical] == [(85, 72)]
     assert critical[0].message.startswith("[PERINGATAN KRITIS]\n")
+
+
+def test_an_earlier_unrelated_failure_is_not_reraised(spark, scratch_dir):
+    land(spark, scratch_dir, TEMPERATURE.topic, [(payload("G1", "suhu", 81), 1)])
+    topics = FileTopics(scratch_dir)
+
+    def explode(batch, batch_id):
+        raise RuntimeError("unrelated failure")
+
+    other = (
+        topics.read_stream(spark, TEMPERATURE.topic).writeStream.foreachBatch(explode)
+        .option("checkpointLocation", f"{scratch_dir}/ck0").start()
+    )
+    with pytest.raises(Exception):
+        other.awaitTermination()
+    ours = monitors.start_to_folder(topics.read_stream(spark, TEMPERATURE.topic), f"{scratch_dir}/out",
+                                    f"{scratch_dir}/ck1", ONCE)
+    monitors.run_until_stopped(spark, [ours])
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
