@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.codec import decode_payload, encode_payload
 from sensorwatch.specs import HUMIDITY, SENSORS, TEMPERATURE, WAREHOUSE_WIRE_FIELD, SensorSpec
 
+
 def decode_readings(
     envelopes: DataFrame,
     spec: SensorSpec,
@@ -35,7 +36,7 @@ def decode_readings(
     )
 
 
-def parsed_fields(spec: SensorSpec, value: str = "value"):
+def parsed_fields(spec: SensorSpec, value: str = "value") -> Column:
     """Generator giving the payload's id and reading as two columns.
 
     The parse runs inside a generator (``inline`` over a one-element array),
