@@ -118,7 +118,11 @@ def spec_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     The spec table is configuration (a handful of rows) and is read on the
     driver to build one decode per sensor; the records stay distributed.
     """
-    specs = ops.specs_from_rows(read_sensor_specs(spark, folder).limit(ops.MAX_SPECS + 1).collect())
+    table = read_sensor_specs(spark, folder)
+    size = table.count()
+    if size > ops.MAX_SPECS:
+        raise ValueError(f"sensor_specs holds {size} rows; expected at most {ops.MAX_SPECS}")
+    specs = ops.specs_from_rows(table.collect())
     return ops.spec_threshold_alerts(specs, spread_for_parsing(union_envelopes(spark, folder)))
 
 
