@@ -202,3 +202,18 @@ def test_an_earlier_unrelated_failure_is_not_reraised(spark, scratch_dir):
                                     f"{scratch_dir}/ck1", ONCE)
     monitors.run_until_stopped(spark, [ours])
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
+
+
+def test_threshold_monitor_restart_loses_and_repeats_nothing(spark, scratch_dir):
+    topics = FileTopics(scratch_dir)
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    land(spark, scratch_dir, TEMPERATURE.topic, [(payload("G1", "suhu", 81), 1), (payload("G1", "suhu", 79), 2)])
+    land(spark, scratch_dir, HUMIDITY.topic, [(payload("G1", "kelembaban", 71), 1)])
+    monitors.run_until_stopped(spark, monitors.start_threshold_monitor(spark, topics, out, ck, trigger=ONCE))
+    land(spark, scratch_dir, TEMPERATURE.topic, [(payload("G2", "suhu", 90), 3)], offset=2)
+    land(spark, scratch_dir, HUMIDITY.topic, [(payload("G2", "kelembaban", 90), 3)], offset=1)
+    monitors.run_until_stopped(spark, monitors.start_threshold_monitor(spark, topics, out, ck, trigger=ONCE))
+    t = Counter((r.warehouse_id, r.reading) for r in read_batches(spark, f"{out}/temperature", ALERT_SCHEMA).collect())
+    h = Counter((r.warehouse_id, r.reading) for r in read_batches(spark, f"{out}/humidity", ALERT_SCHEMA).collect())
+    assert t == Counter({("G1", 81): 1, ("G2", 90): 1})
+    assert h == Counter({("G1", 71): 1, ("G2", 90): 1})
