@@ -59,6 +59,14 @@ DECODE_WITH_EVENT_TIME_SQL = DECODED_READINGS_SQL + """
 SELECT sensor, warehouse_id, reading, event_time FROM readings
 """
 
+ENCODE_READINGS_SQL = DECODED_READINGS_SQL + """
+SELECT sensor,
+       encode(CASE sensor
+                WHEN 'temperature' THEN json_object('gudang_id', warehouse_id, 'suhu', reading)
+                ELSE json_object('gudang_id', warehouse_id, 'kelembaban', reading) END::VARCHAR) AS value
+FROM readings
+"""
+
 PAYLOAD_QUARANTINE_SQL = DECODED_READINGS_SQL + """
 SELECT sensor, topic, "partition", "offset", "timestamp", value,
        CASE WHEN unparseable THEN 'unparseable'
