@@ -85,22 +85,26 @@ def interval_join(
     tolerance_s: float = PAIR_TOLERANCE_S,
     how: str = "inner",
     bucket_s: float | None = None,
+    bucketed: bool = True,
 ) -> DataFrame:
     """Rows of ``left`` and ``right`` with equal, non-null ``key`` and times within the band.
 
     Both inputs must carry ``key``; apart from it their column names must be
     distinct.  ``how`` is ``"inner"`` (all pairs, output has both sides'
     columns with ``key`` once) or ``"left_anti"`` (left rows with no partner).
+    ``bucketed=False`` joins on the key and the band only: no copies of the
+    right side, for live streams that hold only seconds of state per key.
     """
     tolerance_us = _micros(tolerance_s)
     width = band_bucket_width(tolerance_s, bucket_s)
     r = right.withColumnRenamed(key, _RIGHT_KEY)
-    one, many = _bucketed_sides(left, left_time, r, right_time, tolerance_us, width)
-    cond = (
-        (F.col(key) == F.col(_RIGHT_KEY))
-        & (one[_BUCKET] == many[_BUCKET])
-        & _band(left_time, right_time, tolerance_us)
-    )
+    if bucketed:
+        one, many = _bucketed_sides(left, left_time, r, right_time, tolerance_us, width)
+        same_bucket = one[_BUCKET] == many[_BUCKET]
+    else:
+        one, many = left.withColumn(_BUCKET, F.lit(0)), r
+        same_bucket = F.lit(True)
+    cond = (F.col(key) == F.col(_RIGHT_KEY)) & same_bucket & _band(left_time, right_time, tolerance_us)
     # Both sides derive from the largest tables, so the join always shuffles
     # on (key, bucket); a sort-merge join spills instead of failing when a
     # busy bucket is large, and AQE still splits skewed partitions.
@@ -115,6 +119,7 @@ def pair_readings(
     humidity: DataFrame,
     tolerance_s: float = PAIR_TOLERANCE_S,
     bucket_s: float | None = None,
+    bucketed: bool = True,
 ) -> DataFrame:
     """All temperature-humidity pairs per warehouse within the band.
 
@@ -134,6 +139,7 @@ def pair_readings(
         right_time="humidity_time",
         tolerance_s=tolerance_s,
         bucket_s=bucket_s,
+        bucketed=bucketed,
     )
     return pairs.select(*PAIR_COLUMNS)
 

@@ -20,8 +20,8 @@ def brute_pairs(ts, hs, tol=10.0):
     return out
 
 
-def spark_pairs(spark, ts, hs, tol=10.0):
-    got = pair_readings(timed(spark, "temperature", ts), timed(spark, "humidity", hs), tol).collect()
+def spark_pairs(spark, ts, hs, tol=10.0, bucketed=True):
+    got = pair_readings(timed(spark, "temperature", ts), timed(spark, "humidity", hs), tol, bucketed=bucketed).collect()
     return Counter(tuple(r) for r in got)
 
 
@@ -56,9 +56,14 @@ rows = st.tuples(st.sampled_from(["G1", "G2", None]), st.integers(60, 90), times
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(ts=st.lists(rows, max_size=12), hs=st.lists(rows, max_size=12), tol=st.sampled_from([0.0, 1.5, 10.0]))
-def test_bucketed_join_equals_brute_force(spark, ts, hs, tol):
-    assert spark_pairs(spark, ts, hs, tol) == brute_pairs(ts, hs, tol)
+@given(
+    ts=st.lists(rows, max_size=12),
+    hs=st.lists(rows, max_size=12),
+    tol=st.sampled_from([0.0, 1.5, 10.0]),
+    bucketed=st.booleans(),
+)
+def test_join_equals_brute_force(spark, ts, hs, tol, bucketed):
+    assert spark_pairs(spark, ts, hs, tol, bucketed) == brute_pairs(ts, hs, tol)
 
 
 def test_unpaired_and_paired_partition_the_input(spark):

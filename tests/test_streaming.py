@@ -57,12 +57,13 @@ TRACE_PAIRS = {
 }
 
 
-def test_late_data_trace(spark, scratch_dir, capsys):
+@pytest.mark.parametrize("bucketed", [True, False])
+def test_late_data_trace(spark, scratch_dir, capsys, bucketed):
     land_batches(spark, scratch_dir, TRACE)
     topics = FileTopics(scratch_dir)
     t = timed_readings(topics.read_stream(spark, TEMPERATURE.topic, maxFilesPerTrigger="1"), TEMPERATURE)
     h = timed_readings(topics.read_stream(spark, HUMIDITY.topic, maxFilesPerTrigger="1"), HUMIDITY)
-    pairs = stream_interval_join(t, h).select(*PAIR_COLUMNS)
+    pairs = stream_interval_join(t, h, bucketed=bucketed).select(*PAIR_COLUMNS)
     q = monitors.start_to_folder(pairs, f"{scratch_dir}/out", f"{scratch_dir}/ck", ONCE)
     monitors.run_until_stopped(spark, [q])
     got = read_batches(spark, f"{scratch_dir}/out", PAIR_SCHEMA).collect()
