@@ -96,6 +96,12 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--starting", default="latest", choices=["earliest", "latest"])
         p.add_argument("--trigger-seconds", type=float, default=None)
         p.add_argument("--once", action="store_true", help="process what is available, then stop")
+        if name in ("combined-monitor", "critical-alert-monitor"):
+            p.add_argument(
+                "--no-buckets",
+                action="store_true",
+                help="join on warehouse and band only; for live feeds with seconds of state per warehouse",
+            )
         if name == "combined-monitor":
             p.add_argument("--critical-output", help="also write the critical alert feed here, from the same join")
         p.add_argument(
@@ -133,11 +139,14 @@ def main(argv: list[str] | None = None) -> int:
             monitors.start_combined_monitor(
                 spark, topics_, args.output, args.checkpoint, trigger, args.starting,
                 critical_output=args.critical_output,
+                bucketed=not args.no_buckets,
             )
         ]
     elif args.command == "critical-alert-monitor":
         queries = [
-            monitors.start_critical_alert_monitor(spark, topics_, args.output, args.checkpoint, trigger, args.starting)
+            monitors.start_critical_alert_monitor(
+                spark, topics_, args.output, args.checkpoint, trigger, args.starting, bucketed=not args.no_buckets
+            )
         ]
     else:
         queries = [

@@ -37,3 +37,13 @@ def test_monitor_runs_once_with_bounded_batches(spark, scratch_dir):
 def test_batch_job_needs_an_output():
     with pytest.raises(SystemExit):
         main(["run", "offset_gaps", "--landing", "/nonexistent"])
+
+
+def test_critical_monitor_without_buckets(spark, scratch_dir):
+    folder = folder_for("sf0.001")
+    args = ["critical-alert-monitor", "--landing", folder, "--starting", "earliest", "--once", "--no-buckets",
+            "--output", f"{scratch_dir}/out", "--checkpoint", f"{scratch_dir}/ck"]
+    assert main(args) == 0
+    from sensorwatch.plans import pairs
+
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == pairs.critical_alerts(spark, folder).count()
