@@ -47,6 +47,7 @@ BATCH_JOBS = {
     "unpaired_readings": pairs.unpaired_readings,
     "join_fanout_by_warehouse": pairs.join_fanout_by_warehouse,
     "windowed_status_counts": pairs.windowed_status_counts,
+    "warehouse_last_seen": decoding.warehouse_last_seen,
     "landing_dedup": landing.landing_dedup,
     "offset_gaps": landing.offset_gaps,
     "late_records": landing.late_records,

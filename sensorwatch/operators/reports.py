@@ -139,3 +139,31 @@ def usable_readings(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNull()).select(
         "sensor", "warehouse_id", "reading", F.col("timestamp").alias("event_time")
     )
+
+
+def last_seen(readings: DataFrame) -> DataFrame:
+    """Per warehouse id and sensor: readings, first and last event time, silence.
+
+    ``readings`` is the long table ``(sensor, warehouse_id, reading,
+    event_time)``.  ``silent_us`` is how far the warehouse's last reading lies
+    behind the latest reading of that sensor from any warehouse.  Both sides
+    are aggregates: one row per warehouse and sensor, and one per sensor.
+    """
+    per_wh = (
+        readings.where(F.col("warehouse_id").isNotNull())
+        .groupBy("warehouse_id", "sensor")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+    )
+    latest = readings.groupBy("sensor").agg(F.max("event_time").alias("_latest"))
+    return per_wh.join(latest, "sensor").select(
+        "warehouse_id",
+        "sensor",
+        "readings",
+        "first_time",
+        "last_time",
+        (F.unix_micros("_latest") - F.unix_micros("last_time")).alias("silent_us"),
+    )

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorwatch.operators import decode as ops
-from sensorwatch.operators.reports import QUARANTINE_COLUMNS, quarantined, usable_readings, validate_payloads
+from sensorwatch.operators.reports import (
+    QUARANTINE_COLUMNS,
+    last_seen,
+    quarantined,
+    usable_readings,
+    validate_payloads,
+)
 from sensorwatch.session import run_dir
 from sensorwatch.sources.tables import read_all_envelopes, read_envelopes, write_table
 from sensorwatch.specs import HUMIDITY, TEMPERATURE
@@ -67,6 +73,17 @@ SELECT sensor,
 FROM readings
 """
 
+WAREHOUSE_LAST_SEEN_SQL = DECODED_READINGS_SQL + """
+, per_wh AS (
+  SELECT warehouse_id, sensor, count(*) AS readings,
+         min(event_time) AS first_time, max(event_time) AS last_time
+  FROM readings WHERE warehouse_id IS NOT NULL GROUP BY warehouse_id, sensor
+), latest AS (SELECT sensor, max(event_time) AS latest FROM readings GROUP BY sensor)
+SELECT warehouse_id, p.sensor, readings, first_time, last_time,
+       epoch_us(latest) - epoch_us(last_time) AS silent_us
+FROM per_wh p JOIN latest l ON p.sensor = l.sensor
+"""
+
 PAYLOAD_QUARANTINE_SQL = DECODED_READINGS_SQL + """
 SELECT sensor, topic, "partition", "offset", "timestamp", value,
        CASE WHEN unparseable THEN 'unparseable'
@@ -117,3 +134,13 @@ def payload_quarantine(
     finally:
         validated.unpersist()
     return out.select(*QUARANTINE_COLUMNS)
+
+
+def warehouse_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per warehouse id and sensor: readings, first and last time, and silence.
+
+    A sensor whose last reading lies far behind its topic's latest one has
+    stopped reporting; a topic that falls silent as a whole holds back the
+    pairing join's watermark.
+    """
+    return last_seen(ops.long_readings(read_all_envelopes(spark, folder)))
