@@ -218,3 +218,29 @@ def test_threshold_monitor_restart_loses_and_repeats_nothing(spark, scratch_dir)
     h = Counter((r.warehouse_id, r.reading) for r in read_batches(spark, f"{out}/humidity", ALERT_SCHEMA).collect())
     assert t == Counter({("G1", 81): 1, ("G2", 90): 1})
     assert h == Counter({("G1", 71): 1, ("G2", 90): 1})
+
+
+def test_batch_replayed_after_a_crash_is_written_once(spark, scratch_dir):
+    land(spark, scratch_dir, TEMPERATURE.topic, [(payload("G1", "suhu", 81), 1), (payload("G1", "suhu", 82), 2)])
+    land(spark, scratch_dir, TEMPERATURE.topic, [(payload("G2", "suhu", 83), 3)], offset=2)
+    out, ck, crashed = f"{scratch_dir}/out", f"{scratch_dir}/ck", f"{scratch_dir}/crashed"
+    writer = BatchFolderWriter(out)
+
+    def write_then_crash_once(batch, batch_id):
+        writer(batch, batch_id)
+        if batch_id == 1 and not os.path.exists(crashed):
+            os.makedirs(crashed)
+            raise RuntimeError("lost the executor after writing")  # simulated failure
+
+    def start():
+        stream = FileTopics(scratch_dir).read_stream(spark, TEMPERATURE.topic, maxFilesPerTrigger="1")
+        return (
+            timed_readings(stream, TEMPERATURE).writeStream.foreachBatch(write_then_crash_once)
+            .option("checkpointLocation", ck).trigger(availableNow=True).start()
+        )
+
+    with pytest.raises(Exception, match="lost the executor"):
+        monitors.run_until_stopped(spark, [start()])
+    monitors.run_until_stopped(spark, [start()])  # resumes and replays batch 1
+    got = Counter(r.temperature for r in spark.read.parquet(out).collect())
+    assert got == Counter({81: 1, 82: 1, 83: 1})
