@@ -39,6 +39,8 @@ def floor_div(x: Column, width: int) -> Column:
 
 
 def _micros(seconds: float) -> int:
+    if seconds < 0:
+        raise ValueError(f"a tolerance or width cannot be negative: {seconds}")
     return int(round(seconds * _MICROS))
 
 

@@ -103,3 +103,12 @@ def test_partner_counts_equal_brute_force(spark, ts, hs, tol):
         near = [h for w2, h, s2 in hs if w1 is not None and w1 == w2 and abs(at(s1) - at(s2)).total_seconds() <= tol]
         want[(w1, t, at(s1), len(near), sum(1 for h in near if h > 70))] += 1
     assert Counter((r.warehouse_id, r.temperature, r.event_time, r.n, r.humid) for r in got) == want
+
+
+def test_negative_tolerance_is_rejected(spark):
+    import pytest
+
+    t = timed(spark, "temperature", [("G1", 81, 1.0)])
+    h = timed(spark, "humidity", [("G1", 71, 1.0)])
+    with pytest.raises(ValueError):
+        pair_readings(t, h, tolerance_s=-1)
