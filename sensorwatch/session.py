@@ -14,8 +14,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, without a trailing slash."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder, without a trailing slash.
+
+    Taken from ``spark.checkpoint.dir``, or else from the folder given to
+    ``SparkContext.setCheckpointDir``.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
