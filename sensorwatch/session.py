@@ -9,6 +9,8 @@ machine-local folder: a session without the setting is an error.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +33,20 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/sensorwatch/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Use ``partitions`` shuffle partitions for queries started inside the block.
+
+    A streaming query takes the setting when it starts and keeps it in its
+    checkpoint for good, so its stateful partitioning is chosen here; the
+    session's own setting is restored when the block ends.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

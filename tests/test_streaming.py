@@ -244,3 +244,17 @@ def test_batch_replayed_after_a_crash_is_written_once(spark, scratch_dir):
     monitors.run_until_stopped(spark, [start()])  # resumes and replays batch 1
     got = Counter(r.temperature for r in spark.read.parquet(out).collect())
     assert got == Counter({81: 1, 82: 1, 83: 1})
+
+
+def test_stream_partitions_are_chosen_at_start_and_session_setting_kept(spark, scratch_dir):
+    from sensorwatch.session import shuffle_partitions
+
+    land_batches(spark, scratch_dir, [([10], [12])])
+    topics = FileTopics(scratch_dir)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with shuffle_partitions(spark, 3):
+        q = monitors.start_combined_monitor(spark, topics, f"{scratch_dir}/out", f"{scratch_dir}/ck", ONCE)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    monitors.run_until_stopped(spark, [q])
+    offsets = open(f"{scratch_dir}/ck/offsets/0").read()
+    assert '"spark.sql.shuffle.partitions":"3"' in offsets
