@@ -21,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from sensorwatch.plans import alerts, decoding, landing, pairs, topics
+from sensorwatch.session import shuffle_partitions
 from sensorwatch.sources.transport import FileTopics, KafkaTopics
 from sensorwatch.streaming import monitors
 
@@ -105,6 +106,12 @@ def main(argv: list[str] | None = None) -> int:
             )
         if name == "combined-monitor":
             p.add_argument("--critical-output", help="also write the critical alert feed here, from the same join")
+        p.add_argument(
+            "--state-partitions",
+            type=int,
+            default=None,
+            help="shuffle partitions of a new query's state (fixed by its checkpoint afterwards)",
+        )
         p.add_argument(
             "--max-per-trigger",
             type=int,
@@ -131,6 +138,18 @@ def main(argv: list[str] | None = None) -> int:
         {"processingTime": f"{args.trigger_seconds} seconds"} if args.trigger_seconds else None
     )
     topics_ = _topics(args)
+    partitions = args.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with shuffle_partitions(spark, partitions):
+        queries = _start_monitor(spark, args, topics_, trigger)
+    try:
+        monitors.run_until_stopped(spark, queries)
+    except KeyboardInterrupt:
+        for q in queries:
+            q.stop()
+    return 0
+
+
+def _start_monitor(spark: SparkSession, args, topics_, trigger) -> list:
     if args.command == "threshold-monitor":
         queries = monitors.start_threshold_monitor(
             spark, topics_, args.output, args.checkpoint, trigger=trigger, starting=args.starting
@@ -153,12 +172,7 @@ def main(argv: list[str] | None = None) -> int:
         queries = [
             monitors.start_status_counts_monitor(spark, topics_, args.output, args.checkpoint, trigger, args.starting)
         ]
-    try:
-        monitors.run_until_stopped(spark, queries)
-    except KeyboardInterrupt:
-        for q in queries:
-            q.stop()
-    return 0
+    return queries
 
 
 if __name__ == "__main__":

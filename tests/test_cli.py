@@ -42,6 +42,7 @@ def test_batch_job_needs_an_output():
 def test_critical_monitor_without_buckets(spark, scratch_dir):
     folder = folder_for("sf0.001")
     args = ["critical-alert-monitor", "--landing", folder, "--starting", "earliest", "--once", "--no-buckets",
+            "--state-partitions", "4",
             "--output", f"{scratch_dir}/out", "--checkpoint", f"{scratch_dir}/ck"]
     assert main(args) == 0
     from sensorwatch.plans import pairs
