@@ -258,3 +258,18 @@ def test_stream_partitions_are_chosen_at_start_and_session_setting_kept(spark, s
     monitors.run_until_stopped(spark, [q])
     offsets = open(f"{scratch_dir}/ck/offsets/0").read()
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
+
+
+def test_explicit_start_time_keeps_a_restart_consistent(spark, scratch_dir):
+    import datetime
+
+    topics = FileTopics(scratch_dir)
+    land(spark, scratch_dir, TEMPERATURE.topic, [(payload("G1", "suhu", 81), 1)])
+    time.sleep(1.1)
+    start = datetime.datetime.now()
+    time.sleep(1.1)
+    land(spark, scratch_dir, TEMPERATURE.topic, [(payload("G1", "suhu", 82), 2)], offset=1)
+    q = monitors.start_to_folder(topics.read_stream(spark, TEMPERATURE.topic, starting=start),
+                                 f"{scratch_dir}/out", f"{scratch_dir}/ck", ONCE)
+    monitors.run_until_stopped(spark, [q])
+    assert [r.offset for r in spark.read.parquet(f"{scratch_dir}/out").collect()] == [1]
