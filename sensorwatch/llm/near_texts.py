@@ -144,6 +144,8 @@ def path_nodes(sets: DataFrame) -> DataFrame:
     small = None
     for level in range(LEVELS):
         members = branch(members, level)
+        if level:  # else counting and joining would each follow the paths of the crowded nodes
+            members = saved(members, "near-text-paths")
         sizes = members.groupBy("node").count().where("count > 1")
         members = saved(members.join(sizes, "node"), "near-text-nodes")
         ready = members.where(F.col("count") <= NODE_SIZE).select("node", "id", "tokens")
