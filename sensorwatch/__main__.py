@@ -21,7 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from sensorwatch.plans import alerts, decoding, landing, pairs, topics
-from sensorwatch.session import shuffle_partitions
+from sensorwatch.session import disk_backed_state, shuffle_partitions
 from sensorwatch.sources.transport import FileTopics, KafkaTopics
 from sensorwatch.streaming import monitors
 
@@ -53,6 +53,7 @@ BATCH_JOBS = {
     "offset_gaps": landing.offset_gaps,
     "late_records": landing.late_records,
     "retry_duplicates": landing.retry_duplicates,
+    "sensor_junk_readings": alerts.sensor_junk_readings,
     "message_rate_per_minute": landing.message_rate_per_minute,
     "publish_readings": topics.publish_readings,
     "mirror_topic": topics.mirror_topic,
@@ -61,16 +62,8 @@ WRITES_ITS_OWN_TABLE = {"status_backfill", "alert_backfill", "landing_dedup", "p
 
 
 def session(app: str) -> SparkSession:
-    builder = SparkSession.builder.appName(app)
-    spark = builder.getOrCreate()
-    # Large join state belongs off-heap; only applies to queries started after this.
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "HDFSBacked" in spark.conf.get(
-        "spark.sql.streaming.stateStore.providerClass"
-    ):
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+    spark = SparkSession.builder.appName(app).getOrCreate()
+    disk_backed_state(spark)
     return spark
 
 
@@ -128,9 +121,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.job not in WRITES_ITS_OWN_TABLE and not args.output:
             parser.error("--output is required for this job")
         spark = session(f"sensorwatch-{args.job}")
-        result = BATCH_JOBS[args.job](spark, args.landing)
-        if args.job not in WRITES_ITS_OWN_TABLE:
-            result.write.parquet(args.output)
+        if args.job in WRITES_ITS_OWN_TABLE:
+            BATCH_JOBS[args.job](spark, args.landing, output=args.output)
+        else:
+            BATCH_JOBS[args.job](spark, args.landing).write.parquet(args.output)
         return 0
 
     spark = session(f"sensorwatch-{args.command}")

@@ -1,8 +1,10 @@
 """JSON payload decoding and encoding as column expressions.
 
 A payload is one UTF-8 JSON object such as ``{"gudang_id": "G1", "suhu": 84}``.
-Decoding uses ``from_json`` with a fixed two-field schema and Spark's default
-permissive parsing, which gives exactly the monitor's rules:
+Decoding uses ``from_json`` with a fixed two-field schema, which gives exactly
+the monitor's rules.  Spark ignores text after a complete value, so the payload
+is parsed as the first element of an array that ends with a marker: anything but
+one complete JSON value before it leaves the marker out of its place.
 
 * text that is not one JSON object (invalid, truncated, an array, ``null``,
   empty bytes, a null value) decodes to null id and null reading;
@@ -39,9 +41,22 @@ def payload_text(value: Column | str = "value") -> Column:
     return value.cast("string")
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: The marker element's warehouse id, which no payload can hold unescaped.
+END = "\\u0000end"
+
+
+def _only_value(value: Column | str, kind: T.DataType) -> Column:
+    """The payload as one JSON value of ``kind``; null if it is anything else."""
+    text = F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{WAREHOUSE_WIRE_FIELD}": "{END}"}}]'))
+    parsed = F.from_json(text, T.ArrayType(kind), STRICT)
+    alone = lambda p: F.when((F.size(p) == 2) & (F.get(p, 1)[WAREHOUSE_WIRE_FIELD] == "\0end"), F.get(p, 0))
+    return F.get(F.transform(F.array(parsed), alone), 0)  # a lambda, so that the text is parsed once
+
+
 def decode_payload(spec: SensorSpec, value: Column | str = "value") -> Column:
     """Struct ``(gudang_id, <wire field>)`` parsed from the payload bytes."""
-    return F.from_json(payload_text(value), payload_schema(spec))
+    return _only_value(value, payload_schema(spec))
 
 
 def is_unparseable(value: Column | str = "value") -> Column:
@@ -50,7 +65,7 @@ def is_unparseable(value: Column | str = "value") -> Column:
     A map-typed parse accepts every well-formed object, whatever its field
     types, and yields null for anything else.
     """
-    return F.from_json(payload_text(value), T.MapType(T.StringType(), T.StringType())).isNull()
+    return _only_value(value, T.MapType(T.StringType(), T.StringType())).isNull()
 
 
 def encode_payload(spec: SensorSpec, warehouse_id: Column, reading: Column) -> Column:

@@ -11,9 +11,8 @@ from sensorwatch.functions.text import alert_message
 from sensorwatch.operators.decode import decode_readings
 from sensorwatch.specs import HUMIDITY, SENSORS, TEMPERATURE, SensorSpec
 
-# Sensor kinds are configuration, so a spec table is small by nature; refuse
-# anything that looks like data rather than configuration.
-MAX_SPECS = 256
+#: Readings a working sensor can send, both ends included; faulty ones send -40 and 127.
+VALID_RANGES = {"temperature": (-39, 126), "humidity": (0, 100)}
 
 
 def threshold_alerts(readings: DataFrame, column: str, threshold: int) -> DataFrame:
@@ -54,8 +53,6 @@ def alerts_with_messages(readings: DataFrame, specs: Sequence[SensorSpec] = SENS
 
 def specs_from_rows(rows: Sequence[Row]) -> list[SensorSpec]:
     """Sensor specs from rows of a ``sensor_specs`` table."""
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"sensor_specs holds {len(rows)} rows; expected at most {MAX_SPECS}")
     out = []
     for row in rows:
         base = next((s for s in SENSORS if s.sensor == row["sensor"]), None)
@@ -93,8 +90,22 @@ def spec_threshold_alerts(specs: Sequence[SensorSpec], envelopes: DataFrame) ->
             )
         )
     if not parts:
-        raise ValueError("no sensor specs given")
+        return envelopes.sparkSession.createDataFrame([], "sensor string, warehouse_id string, reading int, event_time timestamp")
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def junk_readings(readings: DataFrame, valid: dict[str, tuple[int, int]]) -> DataFrame:
+    """Rows of ``(sensor, warehouse_id, reading, event_time)`` outside their sensor's ``valid`` range.
+
+    ``false_alert`` tells which of them exceed the sensor's alert threshold.
+    """
+    junk = false_alert = F.lit(False)
+    for spec in SENSORS:
+        low, high = valid[spec.sensor]
+        own = F.col("sensor") == spec.sensor
+        junk = junk | (own & ~F.col("reading").between(low, high))
+        false_alert = false_alert | (own & (F.col("reading") > spec.threshold))
+    return readings.where(junk).withColumn("false_alert", false_alert)

@@ -31,7 +31,7 @@ def dedup_records(envelopes: DataFrame) -> DataFrame:
 
     Copies are identical in every column, so keeping any one is exact.
     """
-    return envelopes.dropDuplicates(RECORD_KEY).select(*ENVELOPE_COLUMNS)
+    return envelopes.select(*ENVELOPE_COLUMNS).distinct()
 
 
 def _chunked(envelopes: DataFrame, columns: list[str], chunk_offsets: int) -> DataFrame:
@@ -124,7 +124,7 @@ def retry_duplicates(envelopes: DataFrame) -> DataFrame:
     distinct = (
         envelopes.where(F.col("value").isNotNull())
         .select("topic", "partition", "offset", "value", "timestamp")
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
     return (
         distinct.groupBy("topic", "value", "timestamp")

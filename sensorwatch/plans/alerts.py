@@ -8,12 +8,10 @@ from sensorwatch.operators import alerts as ops
 from sensorwatch.operators.decode import decode_humidity, decode_temperature, long_readings
 from sensorwatch.operators.reports import alert_share as alert_share_report
 from sensorwatch.plans.decoding import DECODED_READINGS_SQL
-from sensorwatch.session import run_dir
 from sensorwatch.sources.tables import (
     read_all_envelopes,
     read_envelopes,
     read_sensor_specs,
-    spread_for_parsing,
     union_envelopes,
     write_table,
 )
@@ -62,6 +60,14 @@ ALERT_BACKFILL_SQL = ALERT_MESSAGES_SQL + """
 SELECT sensor, warehouse_id, reading, event_time, message FROM alerts
 """
 
+SENSOR_JUNK_READINGS_SQL = DECODED_READINGS_SQL + """
+SELECT sensor, warehouse_id, reading, event_time,
+       reading > CASE WHEN sensor = 'temperature' THEN 80 ELSE 70 END AS false_alert
+FROM readings
+WHERE (sensor = 'temperature' AND reading NOT BETWEEN -39 AND 126)
+   OR (sensor = 'humidity' AND reading NOT BETWEEN 0 AND 100)
+"""
+
 SPEC_THRESHOLD_ALERTS_SQL = DECODED_READINGS_SQL + """
 SELECT s.sensor, r.warehouse_id, r.reading, r.event_time
 FROM readings r JOIN sensor_specs s ON r.topic = s.topic
@@ -106,10 +112,9 @@ def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     return ops.alerts_with_messages(long_readings(read_all_envelopes(spark, folder)))
 
 
-def alert_backfill(spark: SparkSession, folder: str, table: str = "alert_backfill") -> DataFrame:
+def alert_backfill(spark: SparkSession, folder: str, table: str = "alert_backfill", output: str | None = None) -> DataFrame:
     """Recompute every alert over the whole history into ``table`` (replaced on rerun)."""
-    run = run_dir(spark, "alert_backfill")
-    return write_table(alert_messages(spark, folder), table, f"{run}/{table}")
+    return write_table(alert_messages(spark, folder), table, output)
 
 
 def spec_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,12 +123,14 @@ def spec_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     The spec table is configuration (a handful of rows) and is read on the
     driver to build one decode per sensor; the records stay distributed.
     """
-    table = read_sensor_specs(spark, folder)
-    size = table.count()
-    if size > ops.MAX_SPECS:
-        raise ValueError(f"sensor_specs holds {size} rows; expected at most {ops.MAX_SPECS}")
-    specs = ops.specs_from_rows(table.collect())
-    return ops.spec_threshold_alerts(specs, spread_for_parsing(union_envelopes(spark, folder)))
+    specs = ops.specs_from_rows(read_sensor_specs(spark, folder).collect())
+    return ops.spec_threshold_alerts(specs, union_envelopes(spark, folder))
+
+
+def sensor_junk_readings(spark: SparkSession, folder: str, valid: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """Readings outside their sensor's physical range, and whether they raise an alert."""
+    readings = long_readings(read_all_envelopes(spark, folder))
+    return ops.junk_readings(readings, valid or ops.VALID_RANGES)
 
 
 def alert_share(spark: SparkSession, folder: str) -> DataFrame:

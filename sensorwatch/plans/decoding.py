@@ -119,21 +119,22 @@ def payload_quarantine(
     folder: str,
     readings_table: str = "validated_readings",
     quarantine_table: str = "quarantined_payloads",
+    output: str | None = None,
 ) -> DataFrame:
     """Split records into usable readings and quarantined payloads with a reason.
 
-    Both outputs are written as tables from one persisted validation pass, so
-    each payload is parsed once; every record lands in exactly one of them.
-    Returns the quarantine table.
+    Both are tables, in folders of ``output`` if it is given.  The validated
+    records are written once and both tables made from them, so each payload is
+    parsed once; every record lands in exactly one of them.  Returns the
+    quarantine table.
     """
-    validated = validate_payloads(read_all_envelopes(spark, folder)).persist()
-    try:
-        run = run_dir(spark, "payload_quarantine")
-        write_table(usable_readings(validated), readings_table, f"{run}/{readings_table}")
-        out = write_table(quarantined(validated), quarantine_table, f"{run}/{quarantine_table}")
-    finally:
-        validated.unpersist()
-    return out.select(*QUARANTINE_COLUMNS)
+    made = f"{run_dir(spark, 'payload_quarantine')}/validated"
+    checked = validate_payloads(read_all_envelopes(spark, folder))
+    checked.write.parquet(made)
+    validated = spark.read.schema(checked.schema).parquet(made)
+    place = lambda table: output and f"{output.rstrip('/')}/{table}"
+    write_table(usable_readings(validated), readings_table, place(readings_table))
+    return write_table(quarantined(validated), quarantine_table, place(quarantine_table)).select(*QUARANTINE_COLUMNS)
 
 
 def warehouse_last_seen(spark: SparkSession, folder: str) -> DataFrame:

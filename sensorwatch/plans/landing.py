@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorwatch.operators import landing as ops
-from sensorwatch.session import run_dir
 from sensorwatch.sources.tables import union_envelopes, write_table
 
 _RECORDS_SQL = """
@@ -54,10 +53,9 @@ FROM records GROUP BY ALL
 """
 
 
-def landing_dedup(spark: SparkSession, folder: str, table: str = "landed_records") -> DataFrame:
+def landing_dedup(spark: SparkSession, folder: str, table: str = "landed_records", output: str | None = None) -> DataFrame:
     """Each broker record once, written as ``table`` (replaced on rerun)."""
-    run = run_dir(spark, "landing_dedup")
-    return write_table(ops.dedup_records(union_envelopes(spark, folder)), table, f"{run}/{table}")
+    return write_table(ops.dedup_records(union_envelopes(spark, folder)), table, output)
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:

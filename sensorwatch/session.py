@@ -35,6 +35,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/sensorwatch/{job}/{uuid.uuid4().hex}"
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB rather than on the heap, unless the session chose a store."""
+    if STATE_STORE not in spark.conf.getAll:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Use ``partitions`` shuffle partitions for queries started inside the block.

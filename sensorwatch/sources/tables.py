@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorwatch.session import run_dir, shared_dir
 from sensorwatch.specs import SENSORS, SensorSpec
 
 
@@ -21,24 +22,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
-
-    JSON parsing costs far more than reading the bytes, but a table landed as
-    a few large files (or one large row group) is scanned by only as many
-    tasks as it has splits.  Such a scan is shuffled round-robin over the
-    session's default parallelism before parsing; a scan that already has
-    enough splits, as any large table has, is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_envelopes(spark: SparkSession, folder: str, spec: SensorSpec) -> DataFrame:
-    """The landed records of one sensor's topic, ready for payload parsing."""
-    return spread_for_parsing(read_table(spark, folder, spec.landed_table))
+    """The landed records of one sensor's topic."""
+    return read_table(spark, folder, spec.landed_table)
 
 
 def read_all_envelopes(spark: SparkSession, folder: str) -> dict[SensorSpec, DataFrame]:
@@ -59,14 +45,20 @@ def read_sensor_specs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sensor_specs")
 
 
-def write_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` as catalog table ``name``, replacing any earlier contents.
+def write_table(df: DataFrame, name: str, output: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name``, replacing what an earlier run wrote.
 
-    Running the job again replaces the table rather than appending to it.
-    ``path`` makes it an external table stored there.  Returns the table.
+    The files lie in ``output``, or else in a folder of the table's name below
+    the session's shared folder, where other processes can read them.  The rows
+    are computed into a folder of this run first, so a run that fails leaves the
+    earlier table as it was.
     """
-    writer = df.write.mode("overwrite").format(fmt)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    made = run_dir(spark, f"new-{name}")
+    df.write.parquet(made)
+    path = output or f"{shared_dir(spark)}/sensorwatch/tables/{name}"
+    rows = spark.read.schema(df.schema).parquet(made)
+    rows.write.mode("overwrite").option("path", path).saveAsTable(name)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.table(name)
