@@ -87,7 +87,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     responses = responses.join(found.select("response_id").distinct(), "response_id", "left_semi").dropDuplicates(["response_id"])
     update = F.map_filter("headers", lambda name, _: name.isin(*UPDATED_HEADERS))
     kept = F.map_filter("stored", lambda name, _: ~F.array_contains(F.map_keys(update), name))
-    joined = revisits.join(found, "record_id", "left").join(responses, "response_id", "left")
-    return joined.select(
-        "record_id", "url", "captured_at", F.coalesce("outcome", F.lit("no_response")).alias("outcome"), "response_id", F.when(F.col("response_id").isNotNull(), F.map_concat(kept, update)).otherwise(F.col("headers")).alias("headers"), "payload"
-    )
+    judged = saved(revisits.join(found, "record_id", "left").withColumn("outcome", F.coalesce("outcome", F.lit("no_response"))), "revisits-judged")
+    columns = ["record_id", "url", "captured_at", "outcome", "response_id", "headers", "payload"]
+    resolved = judged.where("response_id IS NOT NULL").join(responses, "response_id").withColumn("headers", F.map_concat(kept, update))
+    # The others stay out of the join, where their null ids would all meet in one task.
+    others = judged.where("response_id IS NULL").withColumn("payload", F.lit(None).cast(captures.schema["payload"].dataType))
+    return resolved.select(columns).unionByName(others.select(columns))
