@@ -32,7 +32,7 @@ def test_units_give_the_tokens_of_whole_texts(spark):
     from tokenizers import Tokenizer
 
     rng = random.Random(3)
-    parts = [*" \n\t\x1c\x85\xa0'sabÀé1٣$#́ΣA", "<|endoftext|>", " the", "'re"]
+    parts = [*" \n\t\x1c\x85\xa0'sabÀé1٣$#́ΣA", "<|endoftext|>", "<|ENDOFTEXT|>", " the", "'re", *".:İH\u0331"]
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 40)))) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     plain = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
