@@ -63,29 +63,18 @@ def status_mix(statuses: DataFrame) -> DataFrame:
     return long.select("status", "pairs", share.cast("double").alias("share"))
 
 
-def join_fanout(readings: DataFrame, pairs: DataFrame) -> DataFrame:
+def join_fanout(temperature: DataFrame, humidity: DataFrame) -> DataFrame:
     """Per warehouse: readings on each topic and the pairs they produce.
 
-    ``pairs`` has ``warehouse_id`` and optionally a ``pairs`` weight per row.
-    Both inputs are reduced to one row per warehouse before they meet, so the
-    final join is between two small aggregates.
+    ``temperature`` has a row per reading with its number of ``partners``, so it
+    gives both the readings and the pairs; of ``humidity`` only rows count.
+    Both are reduced to one row per warehouse before they meet.
     """
-    counts = (
-        readings.where(F.col("warehouse_id").isNotNull())
-        .groupBy("warehouse_id")
-        .agg(
-            F.count_if(F.col("sensor") == "temperature").alias("temperature_readings"),
-            F.count_if(F.col("sensor") == "humidity").alias("humidity_readings"),
-        )
-    )
-    weight = F.col("pairs") if "pairs" in pairs.columns else F.lit(1)
-    per_wh = pairs.groupBy("warehouse_id").agg(F.sum(weight).alias("pairs"))
-    return counts.join(per_wh, "warehouse_id", "left").select(
-        "warehouse_id",
-        "temperature_readings",
-        "humidity_readings",
-        F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"),
-    )
+    known = F.col("warehouse_id").isNotNull()
+    hot = temperature.where(known).groupBy("warehouse_id").agg(F.count("*").alias("temperature_readings"), F.sum("partners").alias("pairs"))
+    humid = humidity.where(known).groupBy("warehouse_id").agg(F.count("*").alias("humidity_readings"))
+    counts = ("temperature_readings", "humidity_readings", "pairs")
+    return hot.join(humid, "warehouse_id", "full").select("warehouse_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts))
 
 
 QUARANTINE_COLUMNS = ["sensor", "topic", "partition", "offset", "timestamp", "value", "reason"]
