@@ -6,6 +6,10 @@ same token at a path's next coordinate go on together, so similar sets stay
 together and others part.  A node is split until it is small; the documents in
 a small node are compared with each other, first by all their minwise tokens
 and then by their full sets.  Copies with equal sets travel as one.
+
+Near copies of one text do not part, however many there are.  Such a crowded
+node is compared in blocks; members that this leaves outside the node's largest
+group meet its best linked members and, if still apart, all its members.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ LEAST_SHARED = 11
 #: Documents compared with each other in one node or block.
 NODE_SIZE = 200
 PIVOTS = 4
+HUBS = 16
 REMEMBERED_WORDS = 700_000
 
 _random = np.random.default_rng(20_240_607)
@@ -88,23 +93,27 @@ def set_sketches(texts: pa.Array) -> pa.Array:
 
 
 def likely_groups(nodes: pa.Array) -> pa.Array:
-    """Splits each node's members (id, tokens) into groups that may hold linked sets."""
+    """Splits each node's members (id, tokens, apart) into groups that may hold linked sets.
+
+    Two members that are not ``apart`` are known to be connected and not compared.
+    """
     out = []
     for node in nodes:
         ids = node.values.field("id").to_numpy()
         tokens = node.values.field("tokens").flatten().to_numpy().reshape(len(ids), COORDINATES)
         ids, first = np.unique(ids, return_index=True)
         tokens = tokens[first]
+        apart = node.values.field("apart").to_numpy(zero_copy_only=False)[first]
         shared = np.zeros((len(ids), len(ids)), np.int8)
         for column in tokens.T:
             shared += column[:, None] == column
-        roots = local_roots(shared >= LEAST_SHARED)
+        roots = local_roots((shared >= LEAST_SHARED) & (apart[:, None] | apart))
         out.append([g.tolist() for r in np.unique(roots) if len(g := ids[roots == r]) > 1])
     return pa.array(out, pa.list_(pa.list_(pa.int64())))
 
 
 def linked_sets(group: pa.Table, percent: int) -> pa.Table:
-    """For the texts of a group, the smallest id that each is linked with, compared by full sets."""
+    """For the texts of a group, the smallest id that each is connected with and its number of links, compared by full sets."""
     texts = dict(zip(group["id"].to_pylist(), group["text"].cast(pa.binary()).to_pylist(), strict=True))
     ids = np.array(sorted(texts), dtype=np.int64)
     sets = [shingles(texts[i]) for i in ids]
@@ -122,12 +131,16 @@ def linked_sets(group: pa.Table, percent: int) -> pa.Table:
         shared += held @ held.T
     linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
     roots = local_roots(linked)
-    moved = roots != np.arange(len(ids))
-    return pa.table({"id": ids[moved], "root": ids[roots[moved]]})
+    links = linked.sum(axis=1) - 1
+    met = links > 0
+    return pa.table({"id": ids[met], "root": ids[roots[met]], "links": links[met]})
 
 
-def path_nodes(sets: DataFrame) -> DataFrame:
-    """The small nodes of all trees: ``node, id, tokens``, nodes of one member left out."""
+def path_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The small nodes of all trees, and those still crowded: ``node, id, tokens, count``.
+
+    Nodes of one member are left out.
+    """
 
     def branch(members: DataFrame, level: int) -> DataFrame:
         """Each member's next nodes, by its tokens at the coordinates that its tree has for this level."""
@@ -148,17 +161,57 @@ def path_nodes(sets: DataFrame) -> DataFrame:
             members = saved(members, "near-text-paths")
         sizes = members.groupBy("node").count().where("count > 1")
         members = saved(members.join(sizes, "node"), "near-text-nodes")
-        ready = members.where(F.col("count") <= NODE_SIZE).select("node", "id", "tokens")
+        ready = members.where(F.col("count") <= NODE_SIZE).select("node", "id", "tokens", "count")
         small = ready if small is None else small.unionByName(ready)
         members = members.where(F.col("count") > NODE_SIZE)
-    # Still crowded: near copies of one text. They meet in random blocks, other ones in each node,
-    # and a few of them, the node's pivots, in every block, so that no block stands alone.
-    blocks = F.ceil(F.col("count") / (NODE_SIZE - PIVOTS)).cast("int")
+    return small, members.select("node", "id", "tokens", "count")
+
+
+def in_blocks(members: DataFrame, guests: DataFrame, room: int) -> DataFrame:
+    """Deals crowded nodes' members to random blocks, other ones in each node: ``node, id, tokens``.
+
+    The node's ``guests`` (``node, count, guests``) join every block, so that no block stands alone.
+    """
+    blocks = F.ceil(F.col("count") / (NODE_SIZE - room)).cast("int")
     block = lambda number: F.xxhash64("node", number).alias("node")
     spread = members.select(block(F.pmod(F.xxhash64("id", "node"), blocks).cast("int")), "id", "tokens")
-    pivots = members.groupBy("node").agg(F.first("count").alias("count"), F.array(*(F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("order"), "id", "tokens")) for i in range(PIVOTS))).alias("pivots"))
-    pivots = pivots.select("node", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("number"), "pivots").select(block(F.col("number")), F.inline("pivots")).select("node", "id", "tokens")
-    return small.unionByName(spread).unionByName(pivots)
+    guests = guests.select("node", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("number"), "guests").select(block(F.col("number")), F.inline("guests"))
+    return spread.unionByName(guests.select("node", "id", "tokens"))
+
+
+def with_pivots(crowded: DataFrame) -> DataFrame:
+    """Blocks of the crowded nodes, each with a few random members of its node."""
+    pivots = F.array(*(F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("order"), "id", "tokens")) for i in range(PIVOTS)))
+    return in_blocks(crowded, crowded.groupBy("node").agg(F.first("count").alias("count"), pivots.alias("guests")), PIVOTS)
+
+
+def with_hubs(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks of the members that are apart, each with the best linked member of every random part of its node.
+
+    The original of many copies is linked with all copies in its own block, and so stands out.
+    """
+    ranked = crowded.join(links.groupBy("id").agg(F.max("links").alias("links")), "id")
+    part = F.pmod(F.xxhash64("id"), F.lit(HUBS))
+    hubs = F.array(*(F.max(F.struct(F.when(part == i, F.col("links")).alias("order"), "id", "tokens")) for i in range(HUBS)))
+    return in_blocks(crowded.where("apart"), ranked.groupBy("node").agg(F.first("count").alias("count"), hubs.alias("guests")), HUBS)
+
+
+def with_all(crowded: DataFrame) -> DataFrame:
+    """Small nodes in which each member that is apart meets every member of its node: ``node, id, tokens, apart``."""
+    blocks = lambda size: F.ceil(F.col(size) / (NODE_SIZE // 2)).cast("int")
+    own = lambda size: F.pmod(F.xxhash64("id", "node"), blocks(size)).cast("int")
+    every = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+    members = crowded.join(crowded.where("apart").groupBy("node").agg(F.count("*").alias("n_apart")), "node")
+    rows = members.where("apart").select("*", own("n_apart").alias("row"), every("count").alias("column"))
+    columns = members.select("*", own("count").alias("column"), every("n_apart").alias("row"))
+    return rows.unionByName(columns).select(F.xxhash64("node", "row", "column").alias("node"), "id", "tokens", "apart")
+
+
+def mark_apart(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """Adds ``apart``: whether a member is outside the largest component of its node."""
+    placed = crowded.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    largest = placed.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    return saved(placed.join(largest, "node").select(*crowded.columns, (F.col("component") != F.col("largest")).alias("apart")), "near-text-apart")
 
 
 def near_text_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -181,14 +234,24 @@ def near_text_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = saved(usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key", "tokens")).alias("one")).select("set_key", F.col("one.doc_id").alias("id"), "one.text_key", "one.tokens"), "near-text-sets")
 
-    nodes = path_nodes(sets).groupBy("node").agg(F.collect_list(F.struct("id", "tokens")).alias("members"))
-    groups = nodes.select(F.explode(F.arrow_udf(likely_groups, "array<array<bigint>>")("members")).alias("ids")).distinct()
-    members = saved(groups.select(F.xxhash64("ids").alias("part"), F.explode("ids").alias("id")), "near-text-groups")
-
-    wanted = members.select("id").distinct().join(sets, "id").select("id", "text_key")
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"), "text").join(wanted, ["id", "text_key"]).select("id", "text")
-    links = members.join(texts, "id").groupBy("part").applyInArrow(lambda group: linked_sets(group.select(["id", "text"]), percent), "id bigint, root bigint")
-    components = connected_components(links)
+    def confirmed(nodes: DataFrame) -> DataFrame:
+        """Links between the members of each node: ``id, root, links``."""
+        nodes = nodes.groupBy("node").agg(F.collect_list(F.struct("id", "tokens", "apart")).alias("members"))
+        groups = nodes.select(F.explode(F.arrow_udf(likely_groups, "array<array<bigint>>")("members")).alias("ids")).distinct()
+        members = saved(groups.select(F.xxhash64("ids").alias("part"), F.explode("ids").alias("id")), "near-text-groups")
+        wanted = members.select("id").distinct().join(sets, "id").select("id", "text_key")
+        texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"), "text").join(wanted, ["id", "text_key"]).select("id", "text")
+        links = members.join(texts, "id").groupBy("part").applyInArrow(lambda group: linked_sets(group.select(["id", "text"]), percent), "id bigint, root bigint, links bigint")
+        return saved(links, "near-text-links")
+
+    small, crowded = path_nodes(sets)
+    links = confirmed(small.drop("count").unionByName(with_pivots(crowded)).withColumn("apart", F.lit(True)))
+    components = connected_components(links.select("id", "root"))
+    for meet in (lambda members: with_hubs(members, links).withColumn("apart", F.lit(True)), with_all):
+        members = mark_apart(crowded, components)
+        if members.where("apart").isEmpty():
+            break
+        components = connected_components(components.unionAll(confirmed(meet(members)).select("id", "root")))
 
     reached = sets.select("set_key", "id").join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("set_key")).alias("set_key")).join(reached, "set_key", "left")

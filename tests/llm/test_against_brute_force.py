@@ -78,6 +78,19 @@ def test_near_texts_match_all_pairs(spark):
     assert got == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, roots, strict=True))}
 
 
+def test_copies_linked_only_with_their_original_are_found(spark):
+    rng = random.Random(8)
+    base = ["w%d" % rng.randrange(10**9) for _ in range(8 * 17 * 5)]
+    rows = [(3000, " ".join(base))]
+    for i in range(17**3):  # edits on parabolas: two copies share at most 2 of 8 places, and so under 85 percent
+        words = list(base)
+        for x in range(8):
+            words[5 * (17 * x + (i % 17 + i // 17 % 17 * x + i // 289 * x * x) % 17)] = f"edit{i}x{x}"
+        rows.append((i + (i >= 3000), " ".join(words)))
+    got = near_texts.near_text_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert got.where("component_id = 0").count() == len(rows)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
