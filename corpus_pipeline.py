@@ -25,8 +25,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return drop_near_texts(docs)
+    """One document of each group of near copies, which share 80 percent of their shingles or more."""
+    return drop_near_texts(docs, percent=80)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

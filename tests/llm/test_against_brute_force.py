@@ -162,6 +162,15 @@ def test_lines_of_many_texts_are_removed(spark):
     assert all(got[i].kept for i in range(100, 150))  # copies of one text are one text
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    import corpus_pipeline
+
+    words = text(random.Random(11), 204).split()
+    edited = ["edited" if i in (50, 90, 130, 170) else w for i, w in enumerate(words)]  # 180 of 220 shingles shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()] == [1]
+
+
 @needs_tokenizers
 def test_held_out_accuracy(spark):
     from sensorwatch.llm.language import document_languages
