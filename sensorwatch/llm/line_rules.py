@@ -81,11 +81,11 @@ def document_facts(texts: pa.Array) -> pa.Array:
     )
 
 
-def filter_by_lines(docs: DataFrame, host: str = "source", most_texts: int = 20, most_share: float = 0.01, least_left: float = 0.5, least_words: int = 10) -> DataFrame:
+def filter_by_lines(docs: DataFrame, host: str = "source", most_texts: int = 20, least_left: float = 0.5, least_words: int = 10) -> DataFrame:
     """Applies the document limits and the hosts' line limits to ``doc_id, text`` and ``host``.
 
     A line is removed where more than ``most_texts`` distinct texts of its host
-    hold it and they are more than ``most_share`` of the host's documents.
+    hold it, however large the host is.
     ``kept`` is false for documents that fail the base limits (under 10 words,
     or over a fifth of them in repeated windows), and for those of which less
     than ``least_left`` of the words, or fewer than ``least_words``, remain.
@@ -103,12 +103,10 @@ def filter_by_lines(docs: DataFrame, host: str = "source", most_texts: int = 20,
     )
     # The host is a part of the line's key, so that a host with most rows is split.
     lines = facts.select("row", "host", "text_hash", F.inline("lines")).withColumn("line", F.xxhash64("line", F.coalesce("host", F.lit("")), F.col("host").isNull()))
-    sizes = facts.groupBy("host").agg(F.greatest(F.lit(most_texts), F.floor(F.count("*") * most_share)).alias("most"))
-    often = lines.groupBy("line").agg(F.count("*").alias("n"), F.first("host").alias("host")).where(F.col("n") > most_texts)
-    often = often.join(sizes, often.host.eqNullSafe(sizes.host)).where("n > most").select("line", "most")
+    often = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") > most_texts).select("line")
     suspects = saved(lines.drop("host").join(often, "line"), "line-rules-frequent")
     # Copies of one text count once.
-    limited = suspects.groupBy("line", "text_hash").agg(F.first("most").alias("most")).groupBy("line").agg(F.count("*").alias("n"), F.first("most").alias("most")).where("n > most")
+    limited = suspects.select("line", "text_hash").distinct().groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") > most_texts)
     removed = suspects.join(limited.select("line"), "line").groupBy("row").agg(F.sum("words").alias("removed_words"))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")

@@ -162,6 +162,13 @@ def test_lines_of_many_texts_are_removed(spark):
     assert all(got[i].kept for i in range(100, 150))  # copies of one text are one text
 
 
+def test_line_limit_does_not_grow_with_the_host(spark):
+    rng = random.Random(9)
+    rows = [(i, text(rng, 12) + ("\nsubscribe to our letter" if i < 25 else ""), "h") for i in range(4000)]
+    got = line_rules.filter_by_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in got.where("removed_words = 4").collect()} == set(range(25))
+
+
 def test_pipeline_drops_copies_that_share_four_fifths(spark):
     import corpus_pipeline
 
