@@ -99,10 +99,11 @@ class LanguageModel:
     chance: np.ndarray  #: pieces x languages
 
 
-def fit_languages(labelled: DataFrame, vocabulary_path: str, train_docs: int = 2500, rounds: int = 2) -> LanguageModel:
+def fit_languages(labelled: DataFrame, vocabulary_path: str, train_docs: int = 625, rounds: int = 2) -> LanguageModel:
     """Piece probabilities of every language of ``labelled`` (``doc_id, text, lang``).
 
-    Learns from about ``train_docs`` documents, picked by a hash of their id.
+    Learns from about ``train_docs`` documents of each language, or all that it
+    has, picked by a hash of their id.
     """
     labelled = labelled.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -112,9 +113,9 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, train_docs: int = 2
     chance[ABSENT] = 0
     if not languages:
         return LanguageModel(languages, vocabulary_path, chance)
-    share = min(1.0, train_docs / sum(sizes.values()))
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
+    limits = F.lit([int((1 << 40) * min(1.0, train_docs / sizes[lang])) for lang in languages])
+    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.get(limits, number))
     words = saved(
         picked.select(number.cast("int").alias("lang"), F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .where(F.length("word") <= LONGEST_WORD)
@@ -198,7 +199,7 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(unknown)
 
 
-def identify_languages(docs: DataFrame, vocabulary_path: str, train_docs: int = 2500) -> DataFrame:
+def identify_languages(docs: DataFrame, vocabulary_path: str, train_docs: int = 625) -> DataFrame:
     """Language of each document: ``doc_id, held_out, lang_pred, score``.
 
     Learns from the labelled documents (``lang`` not null) outside the held-out

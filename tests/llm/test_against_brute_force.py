@@ -169,6 +169,17 @@ def test_line_limit_does_not_grow_with_the_host(spark):
     assert {r.doc_id for r in got.where("removed_words = 4").collect()} == set(range(25))
 
 
+@needs_tokenizers
+def test_rare_languages_are_learned(spark):
+    from sensorwatch.llm.language import identify_languages
+
+    rng = random.Random(10)
+    words = {"aa": ["the", "and", "with", "house"], "bb": ["und", "nicht", "der", "haus"], "cc": ["les", "avec", "dans", "maison"]}
+    rows = [(i, " ".join(rng.choices(words[lang], k=12)), lang) for i in range(6000) for lang in ["bb" if i % 1000 == 1 else "cc" if i % 1000 == 3 else "aa"]]
+    got = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), os.path.join(TOKENIZERS, "piece_bpe_32k.model"), train_docs=20)
+    assert {r.doc_id: r.lang_pred for r in got.collect()} == {i: lang for i, _, lang in rows}
+
+
 def test_pipeline_drops_copies_that_share_four_fifths(spark):
     import corpus_pipeline
 
