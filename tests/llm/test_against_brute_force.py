@@ -126,6 +126,16 @@ def test_exact_personal_data_matches_plain_patterns(spark):
         assert set(want) <= set(got[i].spans.split(",")) | {""}
 
 
+def test_national_phone_numbers_are_found_and_dates_are_not(spark):
+    rng = random.Random(12)  # all numbers are made up
+    phone = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    forms = [lambda: "+1 " + phone(), phone, lambda: f"20{rng.randint(10, 30)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)} 12"]
+    rows = [(i, f"{text(rng, 3)} {forms[i % 3]()} {text(rng, 3)}") for i in range(1500)]
+    found = {r.doc_id: r.spans for r in personal_data.report_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum("phone" in found[i] for i in range(1, 1500, 3)) > 490
+    assert sum(found[i] != "" for i in range(2, 1500, 3)) < 10
+
+
 def test_redaction_replaces_finds(spark):
     docs = spark.createDataFrame([(1, "é write a.b@c.example or +1 (743) 555-3824!", 0)], "doc_id long, text string, n_chars int")
     assert personal_data.redact(docs).first() == (1, "é write [EMAIL] or [PHONE]!", 27)
