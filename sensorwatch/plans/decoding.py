@@ -13,7 +13,7 @@ from sensorwatch.operators.reports import (
     validate_payloads,
 )
 from sensorwatch.session import run_dir
-from sensorwatch.sources.tables import read_all_envelopes, read_envelopes, write_table
+from sensorwatch.sources.tables import delete_own, read_all_envelopes, read_envelopes, write_table
 from sensorwatch.specs import HUMIDITY, TEMPERATURE
 
 # DuckDB: both topics decoded into (sensor, warehouse_id, reading, event_time)
@@ -134,7 +134,9 @@ def payload_quarantine(
     validated = spark.read.schema(checked.schema).parquet(made)
     place = lambda table: output and f"{output.rstrip('/')}/{table}"
     write_table(usable_readings(validated), readings_table, place(readings_table))
-    return write_table(quarantined(validated), quarantine_table, place(quarantine_table)).select(*QUARANTINE_COLUMNS)
+    bad = write_table(quarantined(validated), quarantine_table, place(quarantine_table)).select(*QUARANTINE_COLUMNS)
+    delete_own(spark, made)
+    return bad
 
 
 def warehouse_last_seen(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,9 @@ HUMIDITY = SensorSpec(
 
 SENSORS = (TEMPERATURE, HUMIDITY)
 
+# Fields under which misconfigured senders write a sensor's measurement.
+MISSPELT_FIELDS = {"humidity": ("kelembapan",)}
+
 # Pair statuses in rule order (first match wins) with the monitor's status
 # text for each: both high, temperature only, humidity only, neither.
 CRITICAL = "CRITICAL"

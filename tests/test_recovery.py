@@ -99,3 +99,20 @@ def test_a_failed_rerun_leaves_the_table(spark, scratch_dir):
     with pytest.raises(Exception, match="no more"):
         write_table(spark.range(3).select(F.raise_error(F.lit("no more")).cast("long").alias("id")), "kept_table", f"{scratch_dir}/t")
     assert spark.read.parquet(f"{scratch_dir}/t").count() == spark.table("kept_table").count() == 3
+
+
+def test_a_failure_at_any_step_leaves_a_whole_table(spark, scratch_dir, monkeypatch):
+    """The last steps are broken one by one; the table always shows the old rows or the new ones."""
+    from sensorwatch.sources import tables
+
+    def broken(*_):
+        raise OSError("made to fail")
+
+    for output, step, rows in ((None, "point_table", 3), (f"{scratch_dir}/o", "point_table", 3), (f"{scratch_dir}/o", "delete_own", 5)):
+        name = f"whole_{step}_{output is None}"
+        write_table(spark.range(3), name, output)
+        with monkeypatch.context() as patched, pytest.raises(OSError, match="made to fail"):
+            patched.setattr(tables, step, broken)
+            write_table(spark.range(5), name, output)
+        assert spark.table(name).count() == rows
+        assert write_table(spark.range(4).withColumn("more", F.lit(1)), name, output).columns == ["id", "more"]
