@@ -54,9 +54,16 @@ def _only_value(value: Column | str, kind: T.DataType) -> Column:
     return F.get(F.transform(F.array(parsed), alone), 0)  # a lambda, so that the text is parsed once
 
 
+#: A warehouse id given as a JSON number.
+NUMERIC_ID = rf'("{WAREHOUSE_WIRE_FIELD}"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])'
+
+
 def decode_payload(spec: SensorSpec, value: Column | str = "value") -> Column:
-    """Struct ``(gudang_id, <wire field>)`` parsed from the payload bytes."""
-    return _only_value(value, payload_schema(spec))
+    """Struct ``(gudang_id, <wire field>)`` parsed from the payload bytes.
+
+    A numeric id is quoted first, as the parser would write ``7.10`` as ``7.1``.
+    """
+    return _only_value(F.regexp_replace(payload_text(value), NUMERIC_ID, '$1"$2"'), payload_schema(spec))
 
 
 def is_unparseable(value: Column | str = "value") -> Column:

@@ -50,4 +50,5 @@ def misfiled_reading(spec: SensorSpec, value: Column | str = "value") -> Column:
     named = F.filter(fields, lambda f: f["key"].rlike(rf"(?i)\A(?:{names})\z") & f["value"].rlike(r"\A-?[0-9]+(?:\.0+)?\z"))
     whole = F.transform(named, lambda f: F.substring_index(f["value"], ".", 1).try_cast("int"))
     usable = F.array_distinct(F.filter(whole, lambda n: n.isNotNull()))
-    return F.when(F.size(usable) == 1, F.get(usable, 0))
+    only = F.transform(F.array(usable), lambda u: F.when(F.size(u) == 1, F.get(u, 0)))  # a lambda, so that the text is parsed once
+    return F.get(only, 0)

@@ -1,4 +1,8 @@
-"""Trustworthy readings: repaired, with uniform warehouse ids, without sensor junk or repeats."""
+"""Trustworthy readings: repaired, with uniform warehouse ids, without sensor junk or repeats.
+
+Repairs run inside generators, which filters cannot be pushed beneath, so each
+is done once for a row and only where it is needed.
+"""
 
 from __future__ import annotations
 
@@ -24,8 +28,8 @@ def recovered_readings(envelopes: dict[SensorSpec, DataFrame]) -> DataFrame:
     parts = []
     for spec, env in envelopes.items():
         decoded = decode_readings(env, spec, event_time=True, carry=["topic", "partition", "offset", "value"], reading_column="reading")
-        lost = decoded.where("warehouse_id IS NOT NULL AND reading IS NULL").withColumn("reading", misfiled_reading(spec))
-        found = lost.where("reading IS NOT NULL")
+        lost = decoded.where("warehouse_id IS NOT NULL AND reading IS NULL").drop("reading")
+        found = lost.select("*", F.explode(F.array(misfiled_reading(spec))).alias("reading")).where("reading IS NOT NULL")
         parts.append(found.select(F.lit(spec.sensor).alias("sensor"), "topic", "partition", "offset", "warehouse_id", "reading", "event_time"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -41,13 +45,9 @@ def trusted_readings(envelopes: dict[SensorSpec, DataFrame], valid: dict[str, tu
     for spec, env in envelopes.items():
         low, high = (valid or VALID_RANGES)[spec.sensor]
         decoded = decode_readings(env, spec, event_time=True, carry=["value"], reading_column="reading").where("warehouse_id IS NOT NULL")
-        repaired = decoded.select(
-            F.lit(spec.sensor).alias("sensor"),
-            uniform_id(F.col("warehouse_id")).alias("warehouse_id"),
-            F.coalesce("reading", misfiled_reading(spec)).alias("reading"),
-            "event_time",
-        )
-        parts.append(repaired.where((F.col("warehouse_id") != "") & F.col("reading").between(low, high)))
+        repaired = F.struct(uniform_id(F.col("warehouse_id")).alias("warehouse_id"), F.coalesce("reading", misfiled_reading(spec)).alias("reading"))
+        rows = decoded.select(F.lit(spec.sensor).alias("sensor"), F.inline(F.array(repaired)), "event_time")
+        parts.append(rows.where((F.col("warehouse_id") != "") & F.col("reading").between(low, high)))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -39,10 +39,16 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Upload changes instead of whole snapshots at each commit, and don't look up each key before writing it just to count keys.
+ROCKSDB_OPTIONS = {"changelogCheckpointing.enabled": "true", "trackTotalNumberOfRows": "false"}
+
+
 def disk_backed_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB rather than on the heap, unless the session chose a store."""
     if STATE_STORE not in spark.conf.getAll:
         spark.conf.set(STATE_STORE, ROCKSDB)
+        for option, value in ROCKSDB_OPTIONS.items():
+            spark.conf.set(f"spark.sql.streaming.stateStore.rocksdb.{option}", value)
 
 
 @contextmanager

@@ -1,15 +1,15 @@
-"""Monitors over clean readings: incidents as they end, and a live status board."""
+"""Monitors over clean readings: incidents as they end, a live status board, and alarms for silent sensors."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorwatch.operators.board import latest_readings, status_board
+from sensorwatch.operators.board import SILENCE_S, latest_readings, reporting_spans, silences, status_board
 from sensorwatch.operators.cleaning import READING_KEY, trusted_readings
 from sensorwatch.operators.incidents import INCIDENT_GAP_S, SERIES, too_high
 from sensorwatch.sources.tables import delete_own
@@ -57,15 +57,15 @@ def start_incident_monitor(
     return start_to_folder(incident_stream(readings, gap_s, delay_s), output, checkpoint, trigger)
 
 
-class BoardWriter(BatchFolderWriter):
-    """``foreachBatch`` handler writing each micro-batch's whole board as a new version.
+class VersionWriter(BatchFolderWriter):
+    """``foreachBatch`` handler writing each micro-batch's whole result as a new version.
 
     A version is one file, so readers see all of it or nothing.  Of the versions
     that this writer made, the last few stay.
     """
 
-    def __init__(self, path: str):
-        super().__init__(path, lambda latest: status_board(latest).coalesce(1))
+    def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame]):
+        super().__init__(path, lambda result: transform(result).coalesce(1))
         self.made: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -75,6 +75,19 @@ class BoardWriter(BatchFolderWriter):
             delete_own(batch.sparkSession, f"{self.path}/{BATCH_COLUMN}={self.made.pop(0)}")
 
 
+def start_versions(state: DataFrame, writer: VersionWriter, checkpoint: str, trigger: Mapping[str, object] | None) -> StreamingQuery:
+    """Write a new version of the whole ``state`` after each micro-batch."""
+    query = state.writeStream.outputMode("complete").foreachBatch(writer).option("checkpointLocation", checkpoint)
+    return (query.trigger(**trigger) if trigger else query).start()
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest version in ``path``."""
+    versions = batches_beyond(spark, path, schema, -1)
+    newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
+    return versions.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
+
+
 def start_board_monitor(
     spark: SparkSession,
     topics,
@@ -89,8 +102,7 @@ def start_board_monitor(
     that arrives late, however late, never replaces a newer one.
     """
     latest = latest_readings(trusted_stream(spark, topics, topics.lasting_start(spark, starting, checkpoint)))
-    writer = latest.writeStream.outputMode("complete").foreachBatch(BoardWriter(output)).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_versions(latest, VersionWriter(output, status_board), checkpoint, trigger)
 
 
 _READINGS = [T.StructField(name, kind) for s in SENSORS for name, kind in ((s.column, T.IntegerType()), (f"{s.column}_time", T.TimestampType()))]
@@ -100,6 +112,34 @@ BOARD_SCHEMA = T.StructType([_TEXTS[0], *_READINGS, *_TEXTS[1:]])
 
 def read_board(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of the board in ``path``."""
-    versions = batches_beyond(spark, path, BOARD_SCHEMA, -1)
-    newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    return versions.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
+    return read_version(spark, path, BOARD_SCHEMA)
+
+
+def start_silence_monitor(
+    spark: SparkSession,
+    topics,
+    output: str,
+    checkpoint: str,
+    trigger: Mapping[str, object] | None = None,
+    starting: str = "earliest",
+    silence_s: float = SILENCE_S,
+) -> StreamingQuery:
+    """Keep the list of silent and resumed sensors in ``output``, read with ``read_silences``.
+
+    Any reading of any sensor moves the clock on, so an alarm needs no further
+    reading of the silent one.  A late reading corrects the alarms that it
+    disproves, also after a restart.  The state, and each version, has a row for
+    every silence there ever was; with very many, use a longer trigger interval.
+    """
+    spans = reporting_spans(trusted_stream(spark, topics, topics.lasting_start(spark, starting, checkpoint)), silence_s)
+    return start_versions(spans, VersionWriter(output, lambda all_spans: silences(all_spans, silence_s)), checkpoint, trigger)
+
+
+SILENCE_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ("sensor", "warehouse_id")] + [T.StructField(n, T.TimestampType()) for n in ("silent_since", "resumed_at")]
+)
+
+
+def read_silences(spark: SparkSession, path: str) -> DataFrame:
+    """The newest list of silences in ``path``."""
+    return read_version(spark, path, SILENCE_SCHEMA)

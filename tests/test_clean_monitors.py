@@ -66,9 +66,26 @@ def test_board_keeps_the_latest_readings(spark, scratch_dir, topics):
     assert run()["G1"] == (60, at(1_000_010), 75, at(1_000_005), "HIGH_HUMIDITY")
 
 
+def test_silent_sensors_raise_alarms(spark, scratch_dir, topics):
+    source, land = topics
+
+    def run():
+        run_until_stopped(spark, [clean_monitors.start_silence_monitor(spark, source, f"{scratch_dir}/out", f"{scratch_dir}/ck", NOW)])
+        return {tuple(r)[1:] for r in clean_monitors.read_silences(spark, f"{scratch_dir}/out").collect()}
+
+    land((TEMPERATURE, "G1", 75, 0), (TEMPERATURE, "G1", 75, 10), (HUMIDITY, "G2", 60, 20))
+    assert run() == set()  # exactly ten seconds are no silence
+    land((HUMIDITY, "G2", 60, 21))
+    assert run() == {("G1", at(10), None)}  # raised by another sensor's reading
+    land((TEMPERATURE, "G1", 75, 40), (HUMIDITY, "G2", 60, 31.000001))
+    assert run() == {("G1", at(10), at(40)), ("G2", at(21), at(31.000001))}
+    land((TEMPERATURE, "g1", 75, 20), (TEMPERATURE, "g1", 75, 10), (HUMIDITY, "G2", 60, 25))  # late ones disprove and shorten alarms
+    assert run() == {("G1", at(20), at(40))}
+
+
 def test_old_board_versions_go(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(clean_monitors, "KEPT_VERSIONS", 2)
-    writer = clean_monitors.BoardWriter(scratch_dir)
+    writer = clean_monitors.VersionWriter(scratch_dir, clean_monitors.status_board)
     latest = clean_monitors.latest_readings(spark.createDataFrame([("temperature", "A", 1, at(0))], "sensor string, warehouse_id string, reading int, event_time timestamp"))
     for batch_id in range(4):
         writer(latest, batch_id)

@@ -152,3 +152,10 @@ def test_decoder_agrees_with_the_rules(spark, texts):
     got = {r.offset: (r.warehouse_id, r.temperature) for r in got}
     for i, text in enumerate(texts):
         assert got[i] == _rule_decode(text), text
+
+
+def test_numeric_ids_keep_their_json_text(spark):
+    """All payloads are made up; an id that is no number is decoded as before."""
+    ids = {"7": "7", "7.10": "7.10", "1e2": "1e2", "-0": "-0", "123456789012345678901234567890": "123456789012345678901234567890", '"7.10"': "7.10", '"\\"gudang_id\\": 5"': '"gudang_id": 5', "null": None, "true": "true", "7.": None, "01": None, "1.2.3": None}
+    rows = spark.createDataFrame([(k, bytearray(f'{{"suhu": 81, "gudang_id" : {k} }}'.encode())) for k in ids], "id string, value binary")
+    assert {r.id: r.warehouse_id for r in decode_readings(rows, TEMPERATURE, carry=["id"]).collect()} == ids
