@@ -27,6 +27,11 @@ LONGEST_PIECE = 12
 #: Longer runs of letters are scored in parts of this many letters.
 LONGEST_WORD = 48
 REMEMBERED_WORDS = 700_000
+#: Chances are kept times this for each letter of a piece.  All segmentations of a word share the factor, so results
+#: stay, but the product over a long word of rare letters does not vanish.
+PER_LETTER = 1000.0
+#: No piece is less likely than this in any language.
+LEAST_CHANCE = 1e-9
 #: Texts are split into words in batches of so many characters.
 BATCH_CHARS = 1 << 22
 ABSENT, UNKNOWN_LETTER = 0, 1
@@ -43,6 +48,20 @@ def vocabulary(path: str) -> dict[str, int]:
     return {p: i for i, p in enumerate(letters, 2)}
 
 
+def kept_chances(seen: np.ndarray, pieces: dict[str, int]) -> np.ndarray:
+    """Chances (pieces x languages) from how often each piece was seen, times PER_LETTER for each letter.
+
+    Letters outside the vocabulary, and pieces that no language has, are equally
+    likely in all, so an unknown script says nothing about the language.
+    """
+    chance = np.maximum(seen / seen.sum(axis=0), LEAST_CHANCE)
+    shared = (seen == seen.min()).all(axis=1)
+    shared[UNKNOWN_LETTER] = True
+    chance[shared] = chance[shared].min()
+    chance[ABSENT] = 0
+    return chance * PER_LETTER ** np.array([0, 1, *map(len, pieces)])[:, None]
+
+
 def lattice(words: list[str], pieces: dict[str, int]) -> dict[tuple[int, int], np.ndarray]:
     """For words of one length, the piece number of each word's letters i to j."""
     out = {}
@@ -70,7 +89,7 @@ def forward(edges: dict[tuple[int, int], np.ndarray], length: int, chance: np.nd
 
 
 def word_scores(words: list[str], pieces: dict[str, int], chance: np.ndarray) -> np.ndarray:
-    """Log likelihood of each word in each language (words x languages)."""
+    """Log likelihood of each word in each language (words x languages), but for what is equal in all."""
     out = np.empty((len(words), chance.shape[1]))
     for length, rows in by_length(words).items():
         out[rows] = np.log(forward(lattice([words[r] for r in rows], pieces), length, chance)[length])
@@ -96,7 +115,7 @@ def expected_pieces(words: list[str], langs: np.ndarray, counts: np.ndarray, pie
 class LanguageModel:
     languages: list[str]
     vocabulary_path: str
-    chance: np.ndarray  #: pieces x languages
+    chance: np.ndarray  #: pieces x languages, as from ``kept_chances``
 
 
 def fit_languages(labelled: DataFrame, vocabulary_path: str, train_docs: int = 625, rounds: int = 2) -> LanguageModel:
@@ -109,10 +128,9 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, train_docs: int = 6
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     pieces = vocabulary(vocabulary_path)
-    chance = np.full((len(pieces) + 2, len(languages)), 1.0 / (len(pieces) + 2))
-    chance[ABSENT] = 0
     if not languages:
-        return LanguageModel(languages, vocabulary_path, chance)
+        return LanguageModel(languages, vocabulary_path, np.empty((len(pieces) + 2, 0)))
+    chance = kept_chances(np.ones((len(pieces) + 2, len(languages))), pieces)
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
     limits = F.lit([int((1 << 40) * min(1.0, train_docs / sizes[lang])) for lang in languages])
     picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.get(limits, number))
@@ -136,8 +154,7 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, train_docs: int = 6
         seen = np.full_like(chance, 0.01)
         for piece, lang, n in sums.collect():  # the vocabulary's pieces at most
             seen[piece, lang] += n
-        chance = seen / seen.sum(axis=0)
-        chance[ABSENT] = 0
+        chance = kept_chances(seen, pieces)
     return LanguageModel(languages, vocabulary_path, chance)
 
 
