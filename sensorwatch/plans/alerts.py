@@ -45,7 +45,7 @@ FROM readings WHERE sensor = 'humidity' AND reading > 70
 # threshold monitor produce them.
 ALERT_MESSAGES_SQL = DECODED_READINGS_SQL + """
 , alerts AS (
-  SELECT sensor, warehouse_id, reading, event_time,
+  SELECT sensor, topic, value, warehouse_id, reading, event_time,
          CASE WHEN sensor = 'temperature'
               THEN '[Peringatan Suhu Tinggi]' || chr(10) || 'Gudang ' || coalesce(warehouse_id, 'None')
                    || ': Suhu ' || CAST(reading AS VARCHAR) || '°C'

@@ -5,15 +5,18 @@ All readings are made up for these tests.
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from sensorwatch.plans import cleaning
+from sensorwatch.plans.streams import ALERT_SCHEMA
 from sensorwatch.sources.transport import FileTopics
 from sensorwatch.specs import HUMIDITY, SENSORS, TEMPERATURE
 from sensorwatch.streaming import clean_monitors, compaction
-from sensorwatch.streaming.monitors import run_until_stopped, start_to_folder
+from sensorwatch.streaming.monitors import alert_once_stream, run_until_stopped, start_threshold_monitor, start_to_folder
 from sensorwatch.streaming.sinks import BatchFolderWriter, read_batches
-from tests.helpers import at, envelopes, payload
+from tests.helpers import EPOCH, at, envelopes, payload
 
 NOW = {"availableNow": True}
 
@@ -83,6 +86,23 @@ def test_silent_sensors_raise_alarms(spark, scratch_dir, topics):
     assert run() == {("G1", at(20), at(40))}
 
 
+def test_a_retried_message_alerts_once(spark, scratch_dir):
+    """Also across micro-batches and restarts; a first copy alerts however late it is."""
+    now = datetime.datetime.now(datetime.timezone.utc).timestamp() - EPOCH
+    day, source = 86_400, FileTopics(scratch_dir)
+
+    def run(*rows):
+        sent = [(payload(w, "suhu", v), round(s)) for w, v, s in rows]
+        envelopes(spark, TEMPERATURE.topic, sent).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{TEMPERATURE.topic}")
+        run_until_stopped(spark, start_threshold_monitor(spark, source, f"{scratch_dir}/out", f"{scratch_dir}/ck", [TEMPERATURE], NOW, alerts=alert_once_stream))
+        return sorted(r.reading for r in read_batches(spark, f"{scratch_dir}/out/temperature", ALERT_SCHEMA).collect())
+
+    assert run(("G1", 81, now), ("G1", 81, now), ("G2", 82, now), ("G2", 80, now)) == [81, 82]
+    assert run(("G1", 81, now), ("G1", 81, now + 1), ("G3", 83, now - 5 * day)) == [81, 81, 82, 83]
+    assert run(("G4", 84, now - 30 * day), ("G3", 83, now - 5 * day), ("G1", 81, now)) == [81, 81, 82, 83, 84]
+    assert run(("G4", 84, now - 30 * day)) == [81, 81, 82, 83, 84]
+
+
 def test_old_board_versions_go(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(clean_monitors, "KEPT_VERSIONS", 2)
     writer = clean_monitors.VersionWriter(scratch_dir, clean_monitors.status_board)
