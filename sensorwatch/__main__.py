@@ -5,6 +5,7 @@ Monitors (run until stopped, or until all input is processed with --once)::
     python -m sensorwatch threshold-monitor --kafka HOST:9092 --output OUT --checkpoint CK
     python -m sensorwatch combined-monitor --file-topics ROOT --output OUT --checkpoint CK
     python -m sensorwatch critical-alert-monitor --landing FOLDER --output OUT --checkpoint CK --once
+    python -m sensorwatch compact OUT
 
 Batch jobs over a landing folder (result written as Parquet to --output, or
 the job's own table for the backfills)::
@@ -17,13 +18,15 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from sensorwatch.plans import alerts, decoding, landing, pairs, topics
+from sensorwatch.plans import alerts, cleaning, decoding, landing, pairs, topics
 from sensorwatch.session import disk_backed_state, shuffle_partitions
 from sensorwatch.sources.transport import FileTopics, KafkaTopics
-from sensorwatch.streaming import monitors
+from sensorwatch.streaming import clean_monitors, monitors
+from sensorwatch.streaming.compaction import BATCH_COLUMN, compact_batches
 
 BATCH_JOBS = {
     "decode_temperature": decoding.decode_temperature,
@@ -57,8 +60,30 @@ BATCH_JOBS = {
     "message_rate_per_minute": landing.message_rate_per_minute,
     "publish_readings": topics.publish_readings,
     "mirror_topic": topics.mirror_topic,
+    "late_critical_alerts": pairs.late_critical_alerts,
+    "recovered_readings": cleaning.recovered_readings,
+    "clean_readings": cleaning.clean_readings,
+    "alert_incidents": cleaning.alert_incidents,
+    "current_warehouse_status": cleaning.current_warehouse_status,
+    "daily_climate_log": cleaning.daily_climate_log,
+    "reading_percentiles": cleaning.reading_percentiles,
+    "nearest_reading_status": cleaning.nearest_reading_status,
+    "status_timeline": cleaning.status_timeline,
+}
+WRITES_ITS_OWN_TABLE = {
+    "status_backfill", "alert_backfill", "landing_dedup", "payload_quarantine",
+    "recovered_readings", "clean_readings", "daily_climate_log", "reading_percentiles", "status_timeline",
+}
+MONITORS = {
+    "threshold-monitor": monitors.start_threshold_monitor,
+    "alert-once-monitor": partial(monitors.start_threshold_monitor, alerts=monitors.alert_once_stream),
+    "combined-monitor": monitors.start_combined_monitor,
+    "critical-alert-monitor": monitors.start_critical_alert_monitor,
+    "status-counts-monitor": monitors.start_status_counts_monitor,
+    "incident-monitor": clean_monitors.start_incident_monitor,
+    "board-monitor": clean_monitors.start_board_monitor,
+    "silence-monitor": clean_monitors.start_silence_monitor,
 }
-WRITES_ITS_OWN_TABLE = {"status_backfill", "alert_backfill", "landing_dedup", "payload_quarantine"}
 
 
 def session(app: str) -> SparkSession:
@@ -80,7 +105,7 @@ def _topics(args):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sensorwatch", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("threshold-monitor", "combined-monitor", "critical-alert-monitor", "status-counts-monitor"):
+    for name in MONITORS:
         p = sub.add_parser(name)
         src = p.add_mutually_exclusive_group(required=True)
         src.add_argument("--kafka", help="bootstrap servers of the broker")
@@ -115,8 +140,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(BATCH_JOBS))
     run.add_argument("--landing", required=True)
     run.add_argument("--output")
+    compact = sub.add_parser("compact", help="merge a monitor's finished batches into large files")
+    compact.add_argument("output", help="folder that the monitor writes to (one for each sensor of an alert monitor)")
     args = parser.parse_args(argv)
 
+    if args.command == "compact":
+        spark = session("sensorwatch-compact")
+        schema = spark.read.parquet(args.output).drop(BATCH_COLUMN).schema
+        print(f"{compact_batches(spark, args.output, schema)} batches merged")
+        return 0
+
     if args.command == "run":
         if args.job not in WRITES_ITS_OWN_TABLE and not args.output:
             parser.error("--output is required for this job")
@@ -144,29 +177,13 @@ def main(argv: list[str] | None = None) -> int:
 
 
 def _start_monitor(spark: SparkSession, args, topics_, trigger) -> list:
-    if args.command == "threshold-monitor":
-        queries = monitors.start_threshold_monitor(
-            spark, topics_, args.output, args.checkpoint, trigger=trigger, starting=args.starting
-        )
-    elif args.command == "combined-monitor":
-        queries = [
-            monitors.start_combined_monitor(
-                spark, topics_, args.output, args.checkpoint, trigger, args.starting,
-                critical_output=args.critical_output,
-                bucketed=not args.no_buckets,
-            )
-        ]
-    elif args.command == "critical-alert-monitor":
-        queries = [
-            monitors.start_critical_alert_monitor(
-                spark, topics_, args.output, args.checkpoint, trigger, args.starting, bucketed=not args.no_buckets
-            )
-        ]
-    else:
-        queries = [
-            monitors.start_status_counts_monitor(spark, topics_, args.output, args.checkpoint, trigger, args.starting)
-        ]
-    return queries
+    options = {}
+    if "no_buckets" in args:
+        options["bucketed"] = not args.no_buckets
+    if "critical_output" in args:
+        options["critical_output"] = args.critical_output
+    started = MONITORS[args.command](spark, topics_, args.output, args.checkpoint, trigger=trigger, starting=args.starting, **options)
+    return started if isinstance(started, list) else [started]
 
 
 if __name__ == "__main__":

@@ -31,23 +31,29 @@ def _numbered(rows: DataFrame, within: list[str], gap_us: int) -> DataFrame:
     return rows.withColumn("begins", begins).withColumn("number", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def _merged(rows: DataFrame, *keys: str) -> DataFrame:
-    totals = (F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.max("peak").alias("peak"), F.sum("alerts").alias("alerts"))
-    return rows.groupBy(*SERIES, *keys, "number").agg(*totals)
+def merged_spans(spans: DataFrame, series: list[str], totals: list[Column], gap_s: float, stretch_s: float = STRETCH_S) -> DataFrame:
+    """Merges the spans of each of ``series`` that start at most ``gap_s`` after the one before ended, inclusive.
+
+    Spans have ``started_at`` and ``ended_at``, and what ``totals`` sum up under
+    its own name.  They are merged within each stretch of time first; only a
+    stretch's first and last result can go on in another, and only those are
+    compared across stretches.
+    """
+    gap_us = round(gap_s * 1_000_000)
+    joined = (F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *totals)
+    stretch = floor_div(F.unix_micros("started_at"), round(stretch_s * 1_000_000))
+    parts = _numbered(spans.withColumn("stretch", stretch), [*series, "stretch"], gap_us).groupBy(*series, "stretch", "number").agg(*joined)
+    last = F.max("number").over(Window.partitionBy(*series, "stretch"))
+    parts = parts.withColumn("outer", (F.col("number") == 1) | (F.col("number") == last)).drop("stretch")
+    across = _numbered(parts.where("outer").drop("number"), series, gap_us).groupBy(*series, "number").agg(*joined)
+    return parts.where("NOT outer").drop("outer", "number").unionByName(across.drop("number"))
 
 
 def incidents(alerts: DataFrame, gap_s: float = INCIDENT_GAP_S, stretch_s: float = STRETCH_S) -> DataFrame:
     """Merges alerts ``sensor, warehouse_id, reading, event_time`` at most ``gap_s`` apart, inclusive.
 
     Output: ``sensor, warehouse_id, started_at, ended_at, peak, alerts``.
-    Incidents are found within each stretch of time; only a stretch's first and
-    last one can go on in another, and only those are compared across stretches.
     """
-    gap_us = round(gap_s * 1_000_000)
     single = alerts.select(*SERIES, F.col("event_time").alias("started_at"), F.col("event_time").alias("ended_at"), F.col("reading").alias("peak"), F.lit(1).cast("long").alias("alerts"))
-    stretch = floor_div(F.unix_micros("started_at"), round(stretch_s * 1_000_000))
-    parts = _merged(_numbered(single.withColumn("stretch", stretch), [*SERIES, "stretch"], gap_us), "stretch")
-    last = F.max("number").over(Window.partitionBy(*SERIES, "stretch"))
-    parts = parts.withColumn("outer", (F.col("number") == 1) | (F.col("number") == last))
-    across = _merged(_numbered(parts.where("outer").drop("number"), SERIES, gap_us))
-    return parts.where("NOT outer").select(*SERIES, "started_at", "ended_at", "peak", "alerts").unionByName(across.drop("number"))
+    totals = [F.max("peak").alias("peak"), F.sum("alerts").alias("alerts")]
+    return merged_spans(single, SERIES, totals, gap_s, stretch_s).select(*SERIES, "started_at", "ended_at", "peak", "alerts")

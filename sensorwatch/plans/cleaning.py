@@ -10,6 +10,7 @@ from sensorwatch.operators.board import latest_readings, status_board
 from sensorwatch.operators.incidents import INCIDENT_GAP_S, incidents, too_high
 from sensorwatch.operators.nearest import nearest_statuses
 from sensorwatch.operators.summaries import daily_climate, daily_sketches, merged_percentiles
+from sensorwatch.operators.timeline import status_periods
 from sensorwatch.plans.decoding import DECODED_READINGS_SQL
 from sensorwatch.sources.tables import own_table, read_all_envelopes, write_days, write_table
 
@@ -167,3 +168,32 @@ def reading_percentiles(spark: SparkSession, folder: str, table: str | None = No
 def nearest_reading_status(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly one status for each clean reading, from the other sensor's nearest reading."""
     return nearest_statuses(cleaned(spark, folder))
+
+
+STATUS_PERIODS_SQL = CLEAN_SQL + f"""
+, highest AS (SELECT sensor, warehouse_id, event_time, max(reading) AS reading FROM clean GROUP BY ALL
+), instants AS (
+  SELECT DISTINCT warehouse_id, unnest([event_time, event_time + INTERVAL 10 SECOND]) AS instant FROM clean
+), with_t AS (
+  SELECT i.*, CASE WHEN epoch_us(instant) - epoch_us(r.event_time) < 10000000 THEN r.reading END AS t
+  FROM instants i ASOF LEFT JOIN (SELECT * FROM highest WHERE sensor = 'temperature') r ON r.warehouse_id = i.warehouse_id AND i.instant >= r.event_time
+), with_both AS (
+  SELECT i.*, CASE WHEN epoch_us(instant) - epoch_us(r.event_time) < 10000000 THEN r.reading END AS h
+  FROM with_t i ASOF LEFT JOIN (SELECT * FROM highest WHERE sensor = 'humidity') r ON r.warehouse_id = i.warehouse_id AND i.instant >= r.event_time
+), judged AS (
+  SELECT warehouse_id, instant, CASE WHEN t IS NOT NULL AND h IS NOT NULL THEN {STATUS_CASE_SQL} ELSE 'none' END AS status FROM with_both
+), changes AS (
+  SELECT * FROM judged QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY warehouse_id ORDER BY instant)
+), periods AS (
+  SELECT warehouse_id, instant AS started_at, lead(instant) OVER (PARTITION BY warehouse_id ORDER BY instant) AS ended_at, status FROM changes
+)
+"""
+
+STATUS_TIMELINE_SQL = STATUS_PERIODS_SQL + f"""
+SELECT warehouse_id, started_at, ended_at, status, status_label FROM periods JOIN {LABELS_SQL} USING (status)
+"""
+
+
+def status_timeline(spark: SparkSession, folder: str, table: str = "status_timeline", output: str | None = None) -> DataFrame:
+    """Each warehouse's history of risk statuses as periods, written as ``table`` (replaced on rerun)."""
+    return write_table(status_periods(cleaned(spark, folder)), table, output)

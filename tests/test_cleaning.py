@@ -16,6 +16,7 @@ from sensorwatch.operators.cleaning import clean_readings, recovered_readings
 from sensorwatch.operators.incidents import incidents
 from sensorwatch.operators.nearest import nearest_statuses
 from sensorwatch.operators.summaries import SHARES, daily_climate, daily_sketches, merged_percentiles
+from sensorwatch.operators.timeline import lots_at_risk, status_periods
 from sensorwatch.plans import cleaning
 from sensorwatch.sources.tables import write_days
 from sensorwatch.specs import HUMIDITY, TEMPERATURE
@@ -155,7 +156,25 @@ def test_a_late_record_changes_its_own_day_only(spark, scratch_dir):
     assert before.pop(("temperature", "2024-01-01")) and after == before and len(after) == 2
 
 
-JOBS = ("recovered_readings", "clean_readings", "alert_incidents", "current_warehouse_status", "daily_climate_log", "nearest_reading_status")
+def test_status_periods_by_hand(spark):
+    t, h = "temperature", "humidity"
+    rows = [(t, "A", 85, at(0)), (h, "A", 60, at(4)), (h, "A", 75, at(6)), (t, "A", 70, at(8)), (t, "A", 90, at(8)), (h, "A", 74, at(17)), (t, "A", 70, at(30)), (h, "A", 60, at(39.5)), (h, "B", 60, at(0))]
+    want = [(0 + 4, 6, "HIGH_TEMPERATURE"), (6, 16, "CRITICAL"), (17, 18, "CRITICAL"), (39.5, 40, "SAFE")]
+    for stretch_s in (7, 3600):
+        got = status_periods(spark.createDataFrame(rows * 2, READINGS), stretch_s=stretch_s).orderBy("started_at").collect()
+        assert [tuple(r)[:4] for r in got] == [("A", at(a), at(b), status) for a, b, status in want]
+
+
+def test_lots_at_risk_by_hand(spark):
+    day = 86_400
+    periods = [("A", at(day - 50), at(day + 20), "CRITICAL"), ("A", at(day + 30), at(day + 40), "SAFE"), ("A", at(3 * day), at(6 * day), "CRITICAL"), ("B", at(0), at(9), "CRITICAL")]
+    lots = [(1, "A", at(0)), (2, "A", at(day)), (3, "A", at(day)), (4, "A", at(day + 20)), (5, "A", at(4.5 * day)), (6, "B", at(-day)), (7, "C", at(0))]
+    found = lots_at_risk(spark.createDataFrame(lots, "lot_id long, warehouse_id string, stored_from timestamp"), spark.createDataFrame(periods, "warehouse_id string, started_at timestamp, ended_at timestamp, status string"))
+    got = {r.lot_id: (r.first_at_risk, r.at_risk_us // 1_000_000) for r in found.collect()}
+    assert got == {1: (at(day - 50), 50), 2: (at(day), 20), 3: (at(day), 20), 5: (at(4.5 * day), day)}
+
+
+JOBS = ("recovered_readings", "clean_readings", "alert_incidents", "current_warehouse_status", "daily_climate_log", "nearest_reading_status", "status_timeline")
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -48,3 +48,13 @@ def test_critical_monitor_without_buckets(spark, scratch_dir):
     from sensorwatch.plans import pairs
 
     assert spark.read.parquet(f"{scratch_dir}/out").count() == pairs.critical_alerts(spark, folder).count()
+
+
+def test_new_monitors_and_compaction_run(spark, scratch_dir, capsys):
+    folder = folder_for("sf0.001")
+    for name in ("alert-once-monitor", "incident-monitor", "board-monitor", "silence-monitor"):
+        args = [name, "--landing", folder, "--starting", "earliest", "--once", "--state-partitions", "2",
+                "--output", f"{scratch_dir}/{name}", "--checkpoint", f"{scratch_dir}/ck-{name}"]
+        assert main(args) == 0
+    assert main(["compact", f"{scratch_dir}/incident-monitor"]) == 0
+    assert "0 batches merged" in capsys.readouterr().out  # a single batch is left to its monitor
