@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.rules import status_code, status_label
+from sensorwatch.operators.incidents import SERIES
 from sensorwatch.specs import PAIR_TOLERANCE_S, SENSORS
 
 
@@ -33,7 +34,6 @@ def status_board(latest: DataFrame, tolerance_s: float = PAIR_TOLERANCE_S) -> Da
     return flat.select("*", *status_within("temperature", "temperature_time", "humidity", "humidity_time", tolerance_s))
 
 
-SERIES = ["sensor", "warehouse_id"]
 SILENCE_S = 10
 
 
@@ -54,7 +54,7 @@ def silences(spans: DataFrame, silence_s: float = SILENCE_S) -> DataFrame:
     and the latest one of any sensor and warehouse is over ``silence_s`` newer.
     """
     order = Window.partitionBy(*SERIES).orderBy("first_time")
-    latest = spans.agg(F.max("last_time").alias("latest"))
-    found = spans.select(*SERIES, F.col("last_time").alias("silent_since"), F.lead("first_time").over(order).alias("resumed_at")).join(F.broadcast(latest))
-    silent = F.unix_micros("latest") - F.unix_micros("silent_since") > round(silence_s * 1_000_000)
-    return found.where(F.col("resumed_at").isNotNull() | silent).drop("latest")
+    found = spans.select(*SERIES, F.col("last_time").alias("silent_since"), F.lead("first_time").over(order).alias("resumed_at"))
+    latest = spans.agg(F.max("last_time")).scalar()
+    silent = F.unix_micros(latest) - F.unix_micros("silent_since") > round(silence_s * 1_000_000)
+    return found.where(F.col("resumed_at").isNotNull() | silent)

@@ -61,7 +61,8 @@ class VersionWriter(BatchFolderWriter):
     """``foreachBatch`` handler writing each micro-batch's whole result as a new version.
 
     A version is one file, so readers see all of it or nothing.  Of the versions
-    that this writer made, the last few stay.
+    that this writer made, the last few stay.  The result is persisted meanwhile,
+    so that the state is gone through once even if ``transform`` reads it twice.
     """
 
     def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame]):
@@ -69,7 +70,11 @@ class VersionWriter(BatchFolderWriter):
         self.made: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        super().__call__(batch, batch_id)
+        batch = batch.persist()
+        try:
+            super().__call__(batch, batch_id)
+        finally:
+            batch.unpersist()
         self.made.append(batch_id)
         while len(self.made) > KEPT_VERSIONS:
             delete_own(batch.sparkSession, f"{self.path}/{BATCH_COLUMN}={self.made.pop(0)}")
