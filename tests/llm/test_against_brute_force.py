@@ -78,6 +78,13 @@ def test_near_texts_match_all_pairs(spark):
     assert got == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, roots, strict=True))}
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    a, b, c = ("%s one two three four five six seven" % w for w in "abc")
+    rows = [(5, a), (5, b), (2, a), (1, b), (9, c)]
+    got = near_texts.near_text_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 2), (5, 1), (5, 2), (9, 9)]
+
+
 def test_copies_linked_only_with_their_original_are_found(spark):
     rng = random.Random(8)
     base = ["w%d" % rng.randrange(10**9) for _ in range(8 * 17 * 5)]
