@@ -78,6 +78,12 @@ def test_near_texts_match_all_pairs(spark):
     assert got == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, roots, strict=True))}
 
 
+def test_places_of_many_matches(spark):
+    texts = ["é ".join(str(i * 37) for i in range(n)) for n in (0, 1, 127, 128, 129, 700)] + ["no number"]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", personal_data.find_spans(F.col("text"), "[0-9]+").alias("spans")).collect()
+    assert {r.text: [(s.start, s.end, s.found) for s in r.spans] for r in got} == {t: [(*m.span(), m[0]) for m in re.finditer("[0-9]+", t)] for t in texts}
+
+
 def test_texts_that_share_an_id_keep_their_own_links(spark):
     a, b, c = ("%s one two three four five six seven" % w for w in "abc")
     rows = [(5, a), (5, b), (2, a), (1, b), (9, c)]
