@@ -24,6 +24,8 @@ _CHUNK = "_chunk"
 # Offsets per chunk: large enough that the per-chunk summary is tiny next to
 # the records, small enough that a chunk sorts comfortably in one task.
 DEFAULT_CHUNK_OFFSETS = 1 << 20
+#: Offsets kept as the bits of one bigint.
+BLOCK = 64
 
 
 def dedup_records(envelopes: DataFrame) -> DataFrame:
@@ -38,29 +40,49 @@ def _chunked(envelopes: DataFrame, columns: list[str], chunk_offsets: int) -> Da
     return envelopes.select(*columns).withColumn(_CHUNK, floor_div(F.col("offset"), chunk_offsets))
 
 
+def landed_edges(envelopes: DataFrame, chunk_offsets: int) -> DataFrame:
+    """``topic, partition, offset, goes_on`` and the chunk, for landed offsets at an end of a run.
+
+    The offsets of each block of 64 are gathered as the bits of one number,
+    which combines map-side and ignores copies, so that a 64th of the records or
+    less is shuffled and sorted.  ``goes_on`` tells that the next offset of the
+    block is landed too; others may still go on in the next block.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("offset", F.lit(BLOCK)).cast("int"))
+    blocks = envelopes.groupBy(*_PART, floor_div(F.col("offset"), BLOCK).alias("block")).agg(F.bit_or(bit).alias("bits"))
+    above = F.shiftrightunsigned("bits", 1)
+    ends = F.col("bits").bitwiseAND(F.bitwise_not(above.bitwiseAND(F.shiftleft("bits", 1))))
+    has = lambda bits, i: F.getbit(bits, i) == 1
+    places = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda i: has(F.col("ends"), i))
+    whole = F.array(F.lit(0), F.lit(BLOCK - 1))
+    edges = blocks.withColumn("ends", ends).select("*", F.explode(F.when(F.col("bits") == -1, whole).otherwise(places)).alias("at"))
+    offset = F.col("block") * BLOCK + F.col("at")
+    return edges.select(*_PART, offset.alias("offset"), has(above, F.col("at")).alias("goes_on"), floor_div(offset, chunk_offsets).alias(_CHUNK))
+
+
 def offset_gaps(envelopes: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
     """Maximal runs of offsets missing strictly inside each topic partition.
 
     Output: ``topic, partition, first_missing, last_missing, missing``.
     Consecutive landed offsets ``a < b`` with ``b > a + 1`` give the run
     ``[a + 1, b - 1]``.  Pairs inside a chunk come from a ``lead`` over the
-    chunk; the pair that spans two chunks comes from the chunks' first and
-    last offsets.  Repeated rows give a difference of 0 and never a gap.
+    chunk's ``landed_edges``; the pair that spans two chunks comes from the
+    chunks' first and last offsets.
     """
-    # Copies collapse map-side before the shuffle, so no task receives a
-    # pile of copies of one record.
-    recs = _chunked(envelopes, RECORD_KEY, chunk_offsets).distinct()
+    recs = landed_edges(envelopes, chunk_offsets)
     in_chunk = Window.partitionBy(*_PART, _CHUNK).orderBy("offset")
     inner = (
         recs.withColumn("_next", F.lead("offset").over(in_chunk))
-        .where(F.col("_next") > F.col("offset") + 1)
+        .where(~F.col("goes_on") & (F.col("_next") > F.col("offset") + 1))
         .select(*_PART, (F.col("offset") + 1).alias("first_missing"), (F.col("_next") - 1).alias("last_missing"))
     )
-    bounds = recs.groupBy(*_PART, _CHUNK).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    bounds = recs.groupBy(*_PART, _CHUNK).agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"), F.max_by("goes_on", "offset").alias("_on")
+    )
     across = Window.partitionBy(*_PART).orderBy(_CHUNK)
     between = (
         bounds.withColumn("_next_lo", F.lead("_lo").over(across))
-        .where(F.col("_next_lo") > F.col("_hi") + 1)
+        .where(~F.col("_on") & (F.col("_next_lo") > F.col("_hi") + 1))
         .select(*_PART, (F.col("_hi") + 1).alias("first_missing"), (F.col("_next_lo") - 1).alias("last_missing"))
     )
     return inner.unionByName(between).withColumn(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from sensorwatch.operators.landing import dedup_records, late_records, message_rate, offset_gaps, retry_duplicates
+from sensorwatch.operators.landing import dedup_records, landed_edges, late_records, message_rate, offset_gaps, retry_duplicates
 from sensorwatch.specs import ENVELOPE_SCHEMA
 from tests.helpers import at
 
@@ -96,3 +96,10 @@ def test_message_rate_counts_distinct_records_per_minute(spark):
     ]
     got = {(r.topic, r.minute): r.messages for r in message_rate(_records(spark, rows)).collect()}
     assert got == {("a", at(0)): 2, ("a", at(60)): 1, ("b", at(0)): 1, ("a", at(3000)): 1}
+
+
+def test_gap_search_sorts_the_ends_of_runs_only(spark):
+    rows = [("a", 0, o, 0, b"{}") for o in range(1000) if o != 500]
+    edges = landed_edges(_records(spark, rows), 1 << 20)
+    assert edges.count() <= 2 * (1000 / 64 + 2)
+    assert [tuple(r)[2:] for r in offset_gaps(_records(spark, rows)).collect()] == [(500, 500, 1)]
