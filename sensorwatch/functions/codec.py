@@ -58,14 +58,32 @@ def _only_value(value: Column | str, kind: T.DataType) -> Column:
 NUMERIC_ID = rf'("{WAREHOUSE_WIRE_FIELD}"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])'
 
 
-def decode_payload(spec: SensorSpec, value: Column | str = "value") -> Column:
-    """Struct ``(gudang_id, <wire field>)`` parsed from the payload bytes.
+def plain_payload(spec: SensorSpec) -> str:
+    """Pattern of payloads as the producers write them: an ASCII id without escapes, then a whole number."""
+    return rf'^\{{"{WAREHOUSE_WIRE_FIELD}": ?"[ !#-\[\]-~]*+", ?"{spec.wire_field}": ?(?:0|-?[1-9][0-9]{{0,8}}+)\}}\z'
+
+
+def parse_payload(spec: SensorSpec, value: Column | str = "value") -> Column:
+    """``decode_payload`` by the JSON parser.
 
     A numeric id is quoted first, as the parser would write ``7.10`` as ``7.1``.
     """
     return _only_value(F.regexp_replace(payload_text(value), NUMERIC_ID, '$1"$2"'), payload_schema(spec))
 
 
+def decode_payload(spec: SensorSpec, value: Column | str = "value") -> Column:
+    """Struct ``(gudang_id, <wire field>)`` from the payload bytes.
+
+    Plain payloads are cut at their quotes and last colon, which costs a
+    fraction of parsing them; all others go through the JSON parser.
+    """
+    text = payload_text(value)
+    warehouse = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
+    reading = F.trim(F.rtrim(F.substring_index(text, ":", -1), F.lit("}"))).cast("int")
+    cut = F.struct(warehouse.alias(WAREHOUSE_WIRE_FIELD), reading.alias(spec.wire_field))
+    return F.when(text.rlike(plain_payload(spec)), cut).otherwise(parse_payload(spec, value))
+
+
 def is_unparseable(value: Column | str = "value") -> Column:
     """True when the payload is null or not one JSON object.
 

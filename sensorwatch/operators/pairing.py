@@ -71,10 +71,20 @@ def _bucketed_sides(
     return one, many
 
 
-def _band(left_time: str, right_time: str, tolerance_us: int) -> Column:
+def _band(left_time: str, right_time: str, tolerance_us: int, streaming: bool) -> Column:
+    """Times at most ``tolerance_us`` apart.
+
+    Whole microseconds are compared, as adding an interval to a timestamp goes
+    through the calendar and costs more than all the rest of a pair.  Streams
+    need that form too, since Spark derives the eviction of state from it; it is
+    only reached by pairs.
+    """
     lt, rt = F.col(left_time), F.col(right_time)
+    near = (F.unix_micros(lt) - F.unix_micros(rt)).between(-tolerance_us, tolerance_us)
+    if not streaming:
+        return near
     d = _interval(tolerance_us)
-    return (lt >= rt - d) & (lt <= rt + d)
+    return near & (lt >= rt - d) & (lt <= rt + d)
 
 
 def interval_join(
@@ -106,7 +116,7 @@ def interval_join(
     else:
         one, many = left.withColumn(_BUCKET, F.lit(0)), r
         same_bucket = F.lit(True)
-    cond = (F.col(key) == F.col(_RIGHT_KEY)) & same_bucket & _band(left_time, right_time, tolerance_us)
+    cond = (F.col(key) == F.col(_RIGHT_KEY)) & same_bucket & _band(left_time, right_time, tolerance_us, left.isStreaming)
     # Both sides derive from the largest tables, so the join always shuffles
     # on (key, bucket); a sort-merge join spills instead of failing when a
     # busy bucket is large, and AQE still splits skewed partitions.

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from sensorwatch.functions import codec
 from sensorwatch.functions.codec import is_unparseable
 from sensorwatch.operators.decode import decode_readings, encode_readings, long_readings
 from sensorwatch.specs import HUMIDITY, TEMPERATURE
@@ -159,3 +161,17 @@ def test_numeric_ids_keep_their_json_text(spark):
     ids = {"7": "7", "7.10": "7.10", "1e2": "1e2", "-0": "-0", "123456789012345678901234567890": "123456789012345678901234567890", '"7.10"': "7.10", '"\\"gudang_id\\": 5"': '"gudang_id": 5', "null": None, "true": "true", "7.": None, "01": None, "1.2.3": None}
     rows = spark.createDataFrame([(k, bytearray(f'{{"suhu": 81, "gudang_id" : {k} }}'.encode())) for k in ids], "id string, value binary")
     assert {r.id: r.warehouse_id for r in decode_readings(rows, TEMPERATURE, carry=["id"]).collect()} == ids
+
+
+def test_only_plain_payloads_skip_the_parser(spark):
+    """The payloads are made up for the test."""
+    plain = [b'{"gudang_id": "G1", "suhu": 84}', b'{"gudang_id":"a: {1}","suhu":-5}', b'{"gudang_id": "", "suhu": 0}']
+    others = [
+        b'{"gudang_id": "G1", "suhu": 84}\n', b'{"gudang_id": "G\\u0031", "suhu": 84}', b'{"gudang_id": "G1", "suhu": 084}', b'{"gudang_id": "G1", "suhu": 2147483648}',
+        b'{"gudang_id": "G1", "suhu": 84.0}', b'{"gudang_id": "\xff", "suhu": 84}', b'{"gudang_id": "G1", "suhu": 84} x', b'{"gudang_id": "G1", "suhu": -0}',
+    ]
+    frame = spark.createDataFrame([(i, bytearray(p)) for i, p in enumerate(plain + others)], "i int, value binary")
+    cut = frame.where(F.col("value").cast("string").rlike(codec.plain_payload(TEMPERATURE)))
+    assert {r.i for r in cut.collect()} == set(range(len(plain)))
+    read = lambda decode: sorted(tuple(r) for r in frame.select("i", F.to_json(decode(TEMPERATURE))).collect())
+    assert read(codec.decode_payload) == read(codec.parse_payload)

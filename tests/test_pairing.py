@@ -112,3 +112,9 @@ def test_negative_tolerance_is_rejected(spark):
     h = timed(spark, "humidity", [("G1", 71, 1.0)])
     with pytest.raises(ValueError):
         pair_readings(t, h, tolerance_s=-1)
+
+
+def test_pairs_of_tables_need_no_calendar_arithmetic(spark, capsys):
+    """Adding an interval to a timestamp for every candidate pair costs more than the join."""
+    pair_readings(timed(spark, "temperature", [("G1", 81, 1.0)]), timed(spark, "humidity", [("G1", 71, 1.0)])).explain()
+    assert "INTERVAL" not in capsys.readouterr().out
