@@ -15,9 +15,9 @@ from sensorwatch.plans.streams import ALERT_SCHEMA, PAIR_SCHEMA, REPORT_SCHEMA
 from sensorwatch.sources.transport import FileTopics
 from sensorwatch.specs import HUMIDITY, TEMPERATURE
 from sensorwatch.streaming import monitors
-from sensorwatch.streaming.join import stream_interval_join
+from sensorwatch.streaming.join import packed_readings, stream_interval_join
 from sensorwatch.streaming.sinks import BatchFolderWriter, read_batches
-from tests.helpers import at, envelopes, payload
+from tests.helpers import at, envelopes, payload, timed
 
 ONCE = {"availableNow": True}
 
@@ -273,3 +273,11 @@ def test_explicit_start_time_keeps_a_restart_consistent(spark, scratch_dir):
                                  f"{scratch_dir}/out", f"{scratch_dir}/ck", ONCE)
     monitors.run_until_stopped(spark, [q])
     assert [r.offset for r in spark.read.parquet(f"{scratch_dir}/out").collect()] == [1]
+
+
+def test_readings_that_arrive_together_share_a_row_of_state(spark):
+    rows = [("G1", s, float(s)) for s in range(100, 120)] + [("G2", 1, 100.0), (None, 2, 100.0)]
+    packs = packed_readings(timed(spark, "temperature", rows).coalesce(1), TEMPERATURE, 5).collect()
+    assert sorted((str(p.warehouse_id), p.temperature_last, sorted(p.temperature_values)) for p in packs) == [
+        *(("G1", at(s + 4), [s, s + 1, s + 2, s + 3, s + 4]) for s in range(100, 120, 5)), ("G2", at(100), [1]), ("None", at(100), [2]),
+    ]
