@@ -123,8 +123,8 @@ def with_features(candidates: DataFrame) -> DataFrame:
     return candidates.select("*", *(v.cast("double").alias(f) for f, v in zip(FEATURES, values, strict=True)))
 
 
-def known_examples(candidates: DataFrame, train_rows: int) -> DataFrame:
-    """Examples of known truth, ``good, kind, found, context, calibrates``, about ``train_rows`` from the candidates.
+def known_examples(candidates: DataFrame) -> DataFrame:
+    """All examples of known truth: ``good, kind, found, context, calibrates``.
 
     Good are the exact finds, and phone numbers among them without their country
     code.  Bad are candidates that break their kind's format or go on a word, and
@@ -132,12 +132,9 @@ def known_examples(candidates: DataFrame, train_rows: int) -> DataFrame:
     """
     breaks = (F.col("kind") < 2) | ((F.col("kind") == 2) & ~passes_luhn(digits(F.col("found")))) | F.col("context").rlike("[A-Za-z0-9]$")
     known = candidates.where((F.col("good") == 1) | breaks)
-    sizes = {r.good: r["count"] for r in known.groupBy("good").count().collect()}
-    # Good and bad examples are drawn alike, each up to half of the sample.
-    limit = F.when(F.col("good") == 1, train_rows / 2 / sizes.get(1, 1)).otherwise(train_rows / 2 / sizes.get(0, 1))
     part = F.pmod(F.xxhash64("row", "start", "end"), F.lit(1_000_000_000))
-    drawn = saved(known.where(part < 1_000_000_000 * limit).select("good", "kind", "found", "context", part.alias("part")), "personal-data-known")
-    good = drawn.where("good = 1")
+    known = saved(known.select("good", "kind", "found", "context", part.alias("part")), "personal-data-known")
+    good = known.where("good = 1")
     national = good.where("kind = 3").withColumn("found", F.regexp_replace("found", r"^[0-9]{1,3}[^0-9(]+(?=[0-9(])", "")).where(F.length(digits(F.col("found"))) >= 9)
 
     number = F.rpad(F.regexp_replace(F.xxhash64("part").cast("string"), "-", ""), 19, "7")
@@ -152,32 +149,38 @@ def known_examples(candidates: DataFrame, train_rows: int) -> DataFrame:
         ((d(1, 11),), F.lit('the key = "')),
     )))
     others = good.withColumn("other", F.get(written, F.pmod(F.xxhash64("part", F.lit(1)), F.size(written)).cast("int"))).select(F.lit(0).alias("good"), F.lit(3).alias("kind"), "other.found", "other.context", "part")
-    return drawn.unionByName(national).unionByName(others).withColumn("calibrates", F.col("part") % 5 == 0)
+    return known.unionByName(national).unionByName(others).withColumn("calibrates", F.col("part") % 5 == 0)
 
 
-def judged(candidates: DataFrame, train_rows: int) -> DataFrame:
-    """The candidates that the trees accept, by a model fitted on ``known_examples``.
+def judged(candidates: DataFrame) -> DataFrame:
+    """The candidates that the trees accept, by a model fitted on all ``known_examples``.
 
+    Examples with equal features are one row that weighs as much as they do;
+    good and bad ones have the same weight in all.
     A fifth of the examples is set aside to calibrate: a score must exceed 0.5
     and that of 99 in 100 bad examples of its kind.  Candidates of unknown truth
     have no part in this, so any share of them can be accepted.  Without
     examples of both sorts, none is.
     """
-    sample = saved(with_features(known_examples(candidates, train_rows)).select("good", "kind", *FEATURES, "calibrates"), "personal-data-sample")
+    alike = with_features(known_examples(candidates)).groupBy("good", "kind", *FEATURES, "calibrates").agg(F.count("*").alias("times"))
+    examples = saved(alike, "personal-data-examples")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    sample = assembler.transform(sample)
-    if sample.where("NOT calibrates").select("good").distinct().count() < 2:
+    examples = assembler.transform(examples)
+    fitted = examples.where("NOT calibrates")
+    totals = {r.good: r.total for r in fitted.groupBy("good").agg(F.sum("times").alias("total")).collect()}
+    if len(totals) < 2:
         return candidates.where("false").withColumn("score", F.lit(0.0))
-    model = GBTClassifier(labelCol="good", maxIter=8, maxDepth=3, seed=7).fit(sample.where("NOT calibrates"))
+    fitted = fitted.withColumn("weight", F.col("times") * F.when(F.col("good") == 1, totals[0] / totals[1]).otherwise(1.0))
+    model = GBTClassifier(labelCol="good", weightCol="weight", maxIter=8, maxDepth=3, seed=7).fit(fitted)
     score = vector_to_array("probability")[1]
-    limits = model.transform(sample.where("calibrates AND good = 0")).groupBy("kind").agg(F.percentile_approx(score, 0.99, 1000).alias("limit"))
+    limits = model.transform(examples.where("calibrates AND good = 0")).groupBy("kind").agg(F.percentile(score, 0.99, F.col("times")).alias("limit"))
     limit = F.lit(0.5)
     for row in limits.collect():  # a row per kind
         limit = F.when(F.col("kind") == row.kind, max(0.5, row.limit)).otherwise(limit)
     return model.transform(assembler.transform(with_features(candidates))).withColumn("score", score).where(F.col("score") > limit).select(*candidates.columns, "score")
 
 
-def personal_spans(docs: DataFrame, train_rows: int = 20_000) -> DataFrame:
+def personal_spans(docs: DataFrame) -> DataFrame:
     """All finds of each row: ``doc_id, text_key, spans``, sorted structs ``kind, start, end, exact``.
 
     ``kind`` is a position in KINDS, ``text_key`` a hash of id and text.  A null
@@ -200,7 +203,7 @@ def personal_spans(docs: DataFrame, train_rows: int = 20_000) -> DataFrame:
     finds = exact.select("row", bins, F.col("start").alias("from"), F.col("end").alias("to"))
     met = loose.select("row", "start", "end", bins).join(finds, ["row", "bin"]).where("from < end AND to > start").select("row", "start", "end", F.lit(1).alias("good")).distinct()
     loose = saved(loose.join(met, ["row", "start", "end"], "left").select(*loose.columns, F.coalesce("good", F.lit(0)).alias("good")), "personal-data-judged")
-    added = judged(loose, train_rows).where("good = 0").select("row", "kind", "start", "end", F.lit(False).alias("exact"))
+    added = judged(loose).where("good = 0").select("row", "kind", "start", "end", F.lit(False).alias("exact"))
 
     spans = exact.withColumn("exact", F.lit(True)).unionByName(added).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "exact"))).alias("spans"))
     none = F.array().cast("array<struct<kind:int,start:int,end:int,exact:boolean>>")
