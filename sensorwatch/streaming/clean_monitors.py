@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorwatch.operators.board import SILENCE_S, latest_readings, reporting_spans, silences, status_board
 from sensorwatch.operators.cleaning import READING_KEY, trusted_readings
 from sensorwatch.operators.incidents import INCIDENT_GAP_S, SERIES, too_high
+from sensorwatch.session import session_setting
 from sensorwatch.sources.tables import delete_own
 from sensorwatch.specs import SENSORS, WATERMARK_DELAY_S
 from sensorwatch.streaming.compaction import BATCH_COLUMN, batches_beyond
@@ -66,7 +67,7 @@ class VersionWriter(BatchFolderWriter):
     """
 
     def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame]):
-        super().__init__(path, lambda result: transform(result).coalesce(1))
+        super().__init__(path, lambda result: transform(result).repartition(1))  # coalesce would also sort in one task
         self.made: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -135,9 +136,12 @@ def start_silence_monitor(
     reading of the silent one.  A late reading corrects the alarms that it
     disproves, also after a restart.  The state, and each version, has a row for
     every silence there ever was; with very many, use a longer trigger interval.
+    Readings are merged to stretches where they are read, so that the task that
+    keeps a sensor of a warehouse never sorts all its readings.
     """
     spans = reporting_spans(trusted_stream(spark, topics, topics.lasting_start(spark, starting, checkpoint)), silence_s)
-    return start_versions(spans, VersionWriter(output, lambda all_spans: silences(all_spans, silence_s)), checkpoint, trigger)
+    with session_setting(spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
+        return start_versions(spans, VersionWriter(output, lambda all_spans: silences(all_spans, silence_s)), checkpoint, trigger)
 
 
 SILENCE_SCHEMA = T.StructType(

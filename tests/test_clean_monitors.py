@@ -152,3 +152,13 @@ def test_an_incident_stream_agrees_with_the_batch_job(spark, scratch_dir):
     every = {tuple(r) for r in cleaning.alert_incidents(spark, folder).collect()}
     last = max(r[3] for r in every)
     assert found <= every and all((last - r[3]).total_seconds() <= 20 for r in every - found)
+
+
+def test_silence_alarm_merges_readings_before_they_are_shuffled(spark, scratch_dir, capsys):
+    envelopes(spark, TEMPERATURE.topic, [(payload("G1", "suhu", 75), 1)]).write.parquet(f"{scratch_dir}/{TEMPERATURE.topic}")
+    envelopes(spark, HUMIDITY.topic, [(payload("G1", "kelembaban", 60), 1)]).write.parquet(f"{scratch_dir}/{HUMIDITY.topic}")
+    query = clean_monitors.start_silence_monitor(spark, FileTopics(scratch_dir), f"{scratch_dir}/out", f"{scratch_dir}/ck", NOW)
+    run_until_stopped(spark, [query])
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "MergingSessions" in plan[plan.index("Exchange hashpartitioning"):]
