@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorwatch.operators.decode import timed_readings
 from sensorwatch.operators.pairing import PAIR_COLUMNS
 from sensorwatch.plans.streams import ALERT_SCHEMA, PAIR_SCHEMA, REPORT_SCHEMA
+from sensorwatch.session import session_setting
 from sensorwatch.sources.transport import FileTopics
 from sensorwatch.specs import HUMIDITY, TEMPERATURE
 from sensorwatch.streaming import monitors
@@ -281,3 +282,24 @@ def test_readings_that_arrive_together_share_a_row_of_state(spark):
     assert sorted((str(p.warehouse_id), p.temperature_last, sorted(p.temperature_values)) for p in packs) == [
         *(("G1", at(s + 4), [s, s + 1, s + 2, s + 3, s + 4]) for s in range(100, 120, 5)), ("G2", at(100), [1]), ("None", at(100), [2]),
     ]
+
+
+def state_rows(query) -> int:
+    return sum(op["numRowsUpdated"] for p in query.recentProgress for op in p["stateOperators"])
+
+
+def test_readings_of_fifteen_seconds_are_one_row_of_join_state(spark, scratch_dir):
+    land_batches(spark, scratch_dir, [(list(range(105, 120)), [112])])
+    q = monitors.start_combined_monitor(spark, FileTopics(scratch_dir), f"{scratch_dir}/out", f"{scratch_dir}/ck", ONCE)
+    monitors.run_until_stopped(spark, [q])
+    got = read_batches(spark, f"{scratch_dir}/out", REPORT_SCHEMA).collect()
+    assert sorted((r.temperature, r.humidity) for r in got) == [(t, 112) for t in range(105, 120)]
+    assert state_rows(q) == 3  # the temperatures, and the humidity in two buckets
+
+
+def test_a_setting_that_the_session_lacks_is_lacking_again_afterwards(spark):
+    key = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    assert key not in spark.conf.getAll
+    with session_setting(spark, key, "true"):
+        assert spark.conf.get(key) == "true"
+    assert key not in spark.conf.getAll
