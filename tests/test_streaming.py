@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch.operators.decode import timed_readings
 from sensorwatch.operators.pairing import PAIR_COLUMNS
-from sensorwatch.plans.streams import ALERT_SCHEMA, PAIR_SCHEMA, REPORT_SCHEMA
+from sensorwatch.plans.streams import ALERT_SCHEMA, CRITICAL_SCHEMA, PAIR_SCHEMA, REPORT_SCHEMA
 from sensorwatch.session import session_setting
 from sensorwatch.sources.transport import FileTopics
 from sensorwatch.specs import HUMIDITY, TEMPERATURE
@@ -297,6 +297,15 @@ def test_readings_of_fifteen_seconds_are_one_row_of_join_state(spark, scratch_di
     assert state_rows(q) == 3  # the temperatures, and the humidity in two buckets
 
 
+def test_critical_monitor_keeps_no_state_for_readings_below_their_threshold(spark, scratch_dir):
+    land_batches(spark, scratch_dir, [([10, 20, 75, 100], [12, 25, 78, 101])])
+    q = monitors.start_critical_alert_monitor(spark, FileTopics(scratch_dir), f"{scratch_dir}/out", f"{scratch_dir}/ck", ONCE)
+    monitors.run_until_stopped(spark, [q])
+    got = read_batches(spark, f"{scratch_dir}/out", CRITICAL_SCHEMA).collect()
+    assert [(r.temperature, r.humidity) for r in got] == [(100, 101)]
+    assert state_rows(q) == 5  # one temperature, and two humidities in two buckets each
+
+
 def test_a_setting_that_the_session_lacks_is_lacking_again_afterwards(spark):
     key = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
     assert key not in spark.conf.getAll
