@@ -90,6 +90,29 @@ def offset_gaps(envelopes: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS
     )
 
 
+def _carried_max(chunked: DataFrame) -> DataFrame:
+    """The latest event time before each chunk of a topic partition, as ``_carry``."""
+    # A maximum ignores landing copies, so the per-chunk summary aggregates
+    # the scan directly, combining map-side before its (tiny) shuffle.
+    chunk_max = chunked.groupBy(*_PART, _CHUNK).agg(F.max("timestamp").alias("_chunk_max"))
+    earlier = Window.partitionBy(*_PART).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    return chunk_max.withColumn("_carry", F.max("_chunk_max").over(earlier)).select(*_PART, _CHUNK, "_carry")
+
+
+def with_prior_max(envelopes: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+    """Every landed row, copies included, with ``prior_max`` as in ``arrival_lateness``.
+
+    Whole rows go through the one shuffle of the running maximum, so they need
+    no join with the result.
+    """
+    chunked = envelopes.withColumn(_CHUNK, floor_div(F.col("offset"), chunk_offsets))
+    # A range of smaller offsets leaves out the row's own copies.
+    before = Window.partitionBy(*_PART, _CHUNK).orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    running = chunked.withColumn("_in_chunk", F.max("timestamp").over(before))
+    placed = running.join(_carried_max(chunked), [*_PART, _CHUNK])
+    return placed.select(*envelopes.columns, F.greatest("_carry", "_in_chunk").alias("prior_max"))
+
+
 def arrival_lateness(envelopes: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
     """Each distinct record with the latest event time seen before it.
 
@@ -105,11 +128,7 @@ def arrival_lateness(envelopes: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OF
     recs = chunked.distinct()
     before = Window.partitionBy(*_PART, _CHUNK).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     running = recs.withColumn("_in_chunk", F.max("timestamp").over(before))
-    # A maximum ignores landing copies, so the per-chunk summary aggregates
-    # the scan directly, combining map-side before its (tiny) shuffle.
-    chunk_max = chunked.groupBy(*_PART, _CHUNK).agg(F.max("timestamp").alias("_chunk_max"))
-    earlier = Window.partitionBy(*_PART).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_max.withColumn("_carry", F.max("_chunk_max").over(earlier)).select(*_PART, _CHUNK, "_carry")
+    carry = _carried_max(chunked)
     # Every chunk has a summary row, so an inner join keeps every record; it
     # also lets both branches share the one shuffle of the records.
     return running.join(carry, [*_PART, _CHUNK], "inner").select(

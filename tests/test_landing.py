@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from sensorwatch.operators.landing import dedup_records, landed_edges, late_records, message_rate, offset_gaps, retry_duplicates
+from sensorwatch.operators.landing import dedup_records, landed_edges, late_records, message_rate, offset_gaps, retry_duplicates, with_prior_max
 from sensorwatch.specs import ENVELOPE_SCHEMA
 from tests.helpers import at
 
@@ -78,6 +78,16 @@ def test_exactly_ten_seconds_is_not_late(spark):
     assert got == [3]
 
 
+def test_every_landed_row_knows_the_latest_time_before_it(spark):
+    rows = _random_feed()
+    for chunk in (5, 1 << 20):
+        got = with_prior_max(_records(spark, rows), chunk_offsets=chunk)
+        want = Counter(
+            (t, p, o, at(s), max((at(s2) for t2, p2, o2, s2, _ in rows if (t2, p2) == (t, p) and o2 < o), default=None)) for t, p, o, s, _ in rows
+        )
+        assert Counter(tuple(r) for r in got.select("topic", "partition", "offset", "timestamp", "prior_max").collect()) == want
+
+
 def test_retry_duplicates(spark):
     rows = [
         ("a", 0, 1, 1.0, b"m"), ("a", 0, 1, 1.0, b"m"),  # one record landed twice
