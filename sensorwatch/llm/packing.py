@@ -11,6 +11,7 @@ leaves over is packed greedily.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ RANK_GROUPS = 256
 
 
 def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def cut_pieces(ids: bytes, window: int) -> list[tuple[int, int, int, int]]:
@@ -52,7 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> D
         end, out, held, at = id_bytes([end_id]), [], [], 0
         for batch in balanced((t.as_py() for t in texts), BATCH_CHARS):
             units = [WITHOUT_SPACE.findall(part) for _, part in batch]
-            known = encoder.learn(u for part in units for u in part)
+            known = encoder.learn(units)
             for (row, _), part in zip(batch, units, strict=True):
                 if row != at:
                     out.append(cut_pieces(b"".join(held) + end, window))

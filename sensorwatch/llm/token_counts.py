@@ -22,7 +22,7 @@ def text_lengths(texts: pa.Array, tokenizer: str) -> pa.Array:
     lengths = np.zeros(len(texts), dtype=np.int64)
     for batch in balanced((t.as_py() for t in texts), BATCH_CHARS):
         units = [WITH_LEADING_SPACE.findall(part) for _, part in batch]
-        known = encoder.learn(u for part in units for u in part)
+        known = encoder.learn(units)
         for (row, _), part in zip(batch, units, strict=True):
             lengths[row] += sum(map(known.__getitem__, part))
     return pa.array(lengths)

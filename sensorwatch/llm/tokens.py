@@ -37,13 +37,14 @@ class UnitEncoder:
         self.keep = keep
         self.known: dict[str, Any] = {}
 
-    def learn(self, units: Iterable[str]) -> dict[str, Any]:
-        """The remembered units, now including all of ``units``."""
-        distinct = set(units)
-        new = [u for u in distinct if u not in self.known]
+    def learn(self, parts: Iterable[list[str]]) -> dict[str, Any]:
+        """The remembered units, now including all units of ``parts``."""
+        distinct = set().union(*parts)
+        new = distinct.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_UNITS:
             self.known.clear()
-            new = list(distinct)
+            new = distinct
+        new = list(new)
         for i in range(0, len(new), UNITS_PER_CALL):
             part = new[i : i + UNITS_PER_CALL]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorwatch.llm import line_rules, mixing, near_texts, near_vectors, packing, personal_data, token_counts
+from sensorwatch.llm import line_rules, mixing, near_texts, near_vectors, packing, personal_data, token_counts, tokens
 from sensorwatch.llm.components import connected_components
 from tests.conftest import folder_for
 
@@ -44,6 +44,16 @@ def test_units_give_the_tokens_of_whole_texts(spark):
         assert p.doc_tokens == len(ids) and p.ids_crc32 == zlib.crc32(np.array(ids[p.start : p.start + p.length], "<u4").tobytes())
 
 
+@needs_tokenizers
+def test_units_are_known_after_others_were_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_UNITS", 4)
+    encoder = tokens.UnitEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"), packing.id_bytes)
+    for parts in ([["one", "two", "one"], ["three"]], [["one"], ["four", "five"]], []):
+        known = encoder.learn(parts)
+        for unit in {u for part in parts for u in part}:
+            assert known[unit] == np.array(encoder.tokenizer.encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_plan_wastes_little():
     lengths = np.random.default_rng(1).integers(1, 2048, 50_000)
     plan = packing.plan_sequences(np.bincount(lengths, minlength=2049))
