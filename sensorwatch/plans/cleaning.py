@@ -167,7 +167,7 @@ def reading_percentiles(spark: SparkSession, folder: str, table: str | None = No
 
 def nearest_reading_status(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly one status for each clean reading, from the other sensor's nearest reading."""
-    return nearest_statuses(cleaned(spark, folder))
+    return nearest_statuses(ops.trusted_readings(read_all_envelopes(spark, folder)))
 
 
 STATUS_PERIODS_SQL = CLEAN_SQL + f"""

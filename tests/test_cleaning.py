@@ -125,6 +125,12 @@ def test_nearest_partner_matches_a_plain_search(spark):
         assert len(got) == len(rows) and {tuple(r)[:6] for r in got} == want
 
 
+def test_repeated_readings_get_one_nearest_status(spark):
+    rows = [("temperature", "A", 85, at(5)), ("humidity", "A", 75, at(7)), ("humidity", "A", 75, at(3600))]
+    got = nearest_statuses(spark.createDataFrame(rows * 3, READINGS)).collect()
+    assert sorted(tuple(r)[:5] for r in got) == [("humidity", "A", 75, at(7), 85), ("humidity", "A", 75, at(3600), None), ("temperature", "A", 85, at(5), 75)]
+
+
 def test_percentiles_of_merged_days_stay_within_their_error(spark):
     """Each is a reading that occurs, at most 0.02 of the rows from its share, over one day and over a month."""
     rng = random.Random(10)
