@@ -195,5 +195,8 @@ SELECT warehouse_id, started_at, ended_at, status, status_label FROM periods JOI
 
 
 def status_timeline(spark: SparkSession, folder: str, table: str = "status_timeline", output: str | None = None) -> DataFrame:
-    """Each warehouse's history of risk statuses as periods, written as ``table`` (replaced on rerun)."""
-    return write_table(status_periods(cleaned(spark, folder)), table, output)
+    """Each warehouse's history of risk statuses as periods, written as ``table`` (replaced on rerun).
+
+    Repeated readings change no period, so they need no deduplication.
+    """
+    return write_table(status_periods(ops.trusted_readings(read_all_envelopes(spark, folder))), table, output)
