@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> D
 
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint>>")
     def pieces(texts: pa.Array) -> pa.Array:
-        encoder = unit_encoder(tokenizer, id_bytes)
+        encoder = unit_encoder(tokenizer, id_bytes, words=True)
         end, out, held, at = id_bytes([end_id]), [], [], 0
         for batch in balanced((t.as_py() for t in texts), BATCH_CHARS):
             units = [WITHOUT_SPACE.findall(part) for _, part in batch]

@@ -54,6 +54,20 @@ def test_units_are_known_after_others_were_forgotten(monkeypatch):
             assert known[unit] == np.array(encoder.tokenizer.encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@needs_tokenizers
+def test_many_words_are_encoded_as_one_text(monkeypatch):
+    encoder = tokens.UnitEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"), packing.id_bytes, words=True)
+    texts = []
+    encode = encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda part: encode(texts.extend(part) or part))
+    rng = random.Random(5)
+    units = [*{"".join(rng.choices("aéΣ'1.,\u0301", k=6)) for _ in range(2000)}, "don't", "<|endoftext|>", tokens.DIVIDER, f"a{tokens.DIVIDER}b"]
+    known = encoder.learn([units])
+    assert len(texts) < len(units) / 10
+    for unit in units:
+        assert known[unit] == np.array(encoder.tokenizer.encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_plan_wastes_little():
     lengths = np.random.default_rng(1).integers(1, 2048, 50_000)
     plan = packing.plan_sequences(np.bincount(lengths, minlength=2049))
